@@ -76,7 +76,7 @@ def parse_number(c: Column | str, strip_hyphens: bool = False) -> Column:
     if strip_hyphens:
         s = F.regexp_replace(s, "-", "")
     s = F.trim(s)
-    return F.when(s.rlike(PLAIN_NUMBER), s.cast("double"))
+    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
 
 
 def parse_number_strict(
@@ -93,7 +93,7 @@ def parse_number_strict(
     where = F.lit("") if label is None else F.concat(F.lit(" at "), _col(label).cast("string"))
     return (
         F.when(is_missing, F.lit(None).cast("double"))
-        .when(s.rlike(PLAIN_NUMBER), s.cast("double"))
+        .when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
         .otherwise(
             F.raise_error(F.concat(F.lit("not a number: '"), raw, F.lit("'"), where)).cast("double")
         )

@@ -63,10 +63,11 @@ def melt_years(
     year_columns: Mapping[str, int],
     year_name: str = "year",
     value_name: str = "value",
+    cast: str | None = "double",
 ) -> DataFrame:
     """Melt year-named columns (``{"y1995": 1995, ...}``) into an integer year
-    and a double value, nulls included."""
-    long = melt_long(df, id_vars, list(year_columns), "_ycol", value_name)
+    and a value (double unless ``cast`` says otherwise), nulls included."""
+    long = melt_long(df, id_vars, list(year_columns), "_ycol", value_name, cast)
     mapping = F.create_map(*[x for k, v in year_columns.items() for x in (F.lit(k), F.lit(v))])
     return long.select(
         *[q(c) for c in id_vars], mapping[F.col("_ycol")].cast("int").alias(year_name), q(value_name)

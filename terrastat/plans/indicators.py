@@ -148,7 +148,7 @@ def tied_newest_values(obs: DataFrame) -> DataFrame:
     newest = obs.select(*KEY, "retrieved_at", "value").withColumn(
         "_newest", F.max("retrieved_at").over(w)
     ).where(F.col("retrieved_at") == F.col("_newest"))
-    values = newest.groupBy(*KEY, "value").agg()
+    values = newest.select(*KEY, "value").distinct()
     return values.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
