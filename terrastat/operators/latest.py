@@ -34,13 +34,20 @@ def latest(
     return df.groupBy(*[q(b) for b in by]).agg(*aggs)
 
 
-def latest_row(df: DataFrame, by: Sequence[str], date_col: str, columns: Sequence[str]) -> DataFrame:
+def latest_row(
+    df: DataFrame, by: Sequence[str], date_col: str, columns: Sequence[str], tie: Sequence[str] = ()
+) -> DataFrame:
     """Per group, the columns of the row with the greatest ``date_col``
-    (rows with a null date never win).  The date must be unique within a
-    group; each column is picked with ``max_by`` on the same date, which
-    keeps numeric payloads in a hash aggregate."""
+    (rows with a null date never win).
+
+    Without ``tie`` the date must be unique within a group; each column is
+    then picked with ``max_by`` on the date, which keeps numeric payloads in
+    a hash aggregate.  With ``tie``, rows sharing the newest date are
+    ordered by the ``tie`` columns (greatest wins) so the pick is
+    deterministic."""
     date = q(date_col)
-    picks = [F.max_by(q(c), date).alias(c) for c in columns]
+    order = F.struct(date, *[q(t) for t in tie]) if tie else date
+    picks = [F.max_by(q(c), F.when(date.isNotNull(), order)).alias(c) for c in columns]
     return df.groupBy(*[q(b) for b in by]).agg(F.max(date).alias(date_col), *picks)
 
 

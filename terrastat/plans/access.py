@@ -123,7 +123,7 @@ w AS (SELECT iso_code,
         max(CASE WHEN indicator = 'EG.CFT.ACCS.ZS' THEN value END) AS cooking,
         max(CASE WHEN indicator = 'EG.ELC.ACCS.ZS' THEN value END) AS electricity
       FROM latest WHERE indicator IN ('EG.CFT.ACCS.ZS', 'EG.ELC.ACCS.ZS') GROUP BY iso_code),
-gdp AS (SELECT iso_code, arg_max(value, year) AS gdp_per_capita FROM long
+gdp AS (SELECT iso_code, max_by(value, (year, value)) AS gdp_per_capita FROM long
         WHERE value IS NOT NULL AND indicator = 'NGDPDPC' AND year BETWEEN 2018 AND 2022 GROUP BY iso_code)
 SELECT w.iso_code, """ + cooking + """ AS cooking, """ + _ROUND2.format(x="w.electricity") + """ AS electricity,
   c.name_short AS country_name, c.continent, """ + _ROUND2.format(x="g.gdp_per_capita") + """ AS gdp_per_capita,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from terrastat.functions.numeric import is_number_text, parse_number, parse_number_strict, pct_change
 from terrastat.operators.columns import drop_unnamed
-from terrastat.operators.latest import latest_as_of, latest_row
+from terrastat.operators.latest import latest_row
 from terrastat.operators.lookup import keep_countries
 from terrastat.operators.reshape import melt_years, year_columns
 from terrastat.sources.catalog import Tables
@@ -53,15 +53,15 @@ def outlook_long(outlook: DataFrame, strip_hyphens: bool = False) -> DataFrame:
 def outlook_latest(long: DataFrame, subject: str, min_year: int = 2018, target_year: int = 2022, scale: float = 1.0) -> DataFrame:
     """Latest value of one subject per country in ``[min_year, target_year]``:
     ``iso_code, value`` (times ``scale``)."""
-    rows = long.where(F.col("indicator") == subject).select("iso_code", "year", "value")
-    latest = latest_as_of(rows, ["iso_code"], min_year, target_year)
+    rows = long.where((F.col("indicator") == subject) & F.col("year").between(min_year, target_year))
+    latest = latest_row(rows, ["iso_code"], "year", ["value"], tie=["value"])
     return latest.select("iso_code", (F.col("value") * F.lit(float(scale))).alias("value"))
 
 
 def latest_subjects(long: DataFrame, min_year: int = 2018, target_year: int = 2022) -> DataFrame:
     """Latest value of every subject per country within the window, with its year."""
     rows = long.where(F.col("year").between(min_year, target_year))
-    return latest_row(rows, ["iso_code", "indicator"], "year", ["value"])
+    return latest_row(rows, ["iso_code", "indicator"], "year", ["value"], tie=["value"])
 
 
 def gdp_growth(long: DataFrame, countries: DataFrame, start: int = 2022, end: int = 2027) -> DataFrame:
@@ -177,17 +177,17 @@ PREPARE_ECONOMIC_OUTLOOK_SQL = OUTLOOK_LONG_SQL + "SELECT * FROM long WHERE valu
 PREPARE_ECONOMIC_OUTLOOK_PARITY_SQL = OUTLOOK_LONG_PARITY_SQL + "SELECT * FROM long WHERE value IS NOT NULL"
 
 LATEST_GDP_SQL = OUTLOOK_LONG_SQL + """
-SELECT iso_code, arg_max(value, year) * 1e9 AS value FROM long
+SELECT iso_code, max_by(value, (year, value)) * 1e9 AS value FROM long
 WHERE value IS NOT NULL AND indicator = 'NGDPD' AND year BETWEEN 2018 AND 2022 GROUP BY iso_code
 """
 
 LATEST_GDP_PER_CAPITA_SQL = OUTLOOK_LONG_SQL + """
-SELECT iso_code, arg_max(value, year) AS value FROM long
+SELECT iso_code, max_by(value, (year, value)) AS value FROM long
 WHERE value IS NOT NULL AND indicator = 'NGDPDPC' AND year BETWEEN 2018 AND 2022 GROUP BY iso_code
 """
 
 LATEST_OUTLOOK_AS_OF_SQL = OUTLOOK_LONG_SQL + """
-SELECT iso_code, indicator, max(year) AS year, arg_max(value, year) AS value FROM long
+SELECT iso_code, indicator, max(year) AS year, max_by(value, (year, value)) AS value FROM long
 WHERE value IS NOT NULL AND year BETWEEN 2018 AND 2022 GROUP BY iso_code, indicator
 """
 
