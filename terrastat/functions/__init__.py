@@ -1,6 +1,7 @@
 """Column expressions.  All of them stay inside the JVM (no Python UDF)."""
 
 from terrastat.functions.numeric import (
+    parse_decimal,
     parse_number,
     parse_number_strict,
     pct_change,
@@ -14,6 +15,7 @@ from terrastat.functions.numeric import (
 from terrastat.functions.text import null_sentinels, recode
 
 __all__ = [
+    "parse_decimal",
     "parse_number",
     "parse_number_strict",
     "pct_change",

@@ -56,6 +56,16 @@ def pct_change(start: Column | str, end: Column | str) -> Column:
     return safe_divide(_col(end) - s, s) * F.lit(100.0)
 
 
+DECIMAL_NUMBER = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+
+
+def parse_decimal(c: Column | str) -> Column:
+    """Text to double for machine-written files: plain or scientific
+    notation; missing tokens (``NA``, ``nan``, empty text) and junk give null."""
+    s = F.trim(_col(c))
+    return F.when(s.rlike(DECIMAL_NUMBER), s.try_cast("double"))
+
+
 def is_number_text(c: Column | str) -> Column:
     """True when a trimmed cell is a printed number (optional minus, optional
     thousands-separator commas, optional fraction)."""

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from terrastat.functions.text import recode
 from terrastat.operators.columns import exclude_value
 from terrastat.operators.lookup import NOT_FOUND, attach_resolved, country_attribute
+from terrastat.functions.numeric import parse_decimal
 from terrastat.sources.catalog import Tables
+from terrastat.sources.workbooks import ALL_SHEETS, read_workbook_sheets
 
 # Sheets of the minerals needed for the energy transition, as the workbook names them.
 TRANSITION_MINERALS = (
@@ -60,6 +62,23 @@ def top_producers(production: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+SHEET_COLUMNS = ("Country", "unit", "Production 2020", "Share in %")
+
+
+def read_mineral_workbooks(
+    spark: SparkSession, path: str, sheets: Sequence[str] = ALL_SHEETS, banner_rows: int = 1
+) -> DataFrame:
+    """Mining sheets read from the landed workbooks under ``path`` in the
+    stacked form: ``workbook, sheet, row_no, country, unit,
+    production_2020, share_pct``."""
+    raw = read_workbook_sheets(spark, path, SHEET_COLUMNS, sheets=sheets, skip_rows=banner_rows)
+    return raw.select(
+        "workbook", "sheet", "row_no", F.col("Country").alias("country"), "unit",
+        parse_decimal(F.col("Production 2020")).alias("production_2020"),
+        parse_decimal(F.col("Share in %")).alias("share_pct"),
+    )
+
+
 # -------------------------------------------------------------------- jobs
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from terrastat.functions.text import null_sentinels
 from terrastat.operators.lookup import NOT_FOUND, bounded_broadcast, resolve_names
 from terrastat.sources.catalog import Tables
+from terrastat.sources.workbooks import read_workbook_sheets
 
 # Where free-text country names occur: (table, column).
 NAME_SOURCES = (
@@ -73,6 +74,20 @@ def crosstab(debt: DataFrame, income: DataFrame) -> DataFrame:
     return rows.groupBy("income_level", "debt_distress").agg(F.count_distinct("iso_code").alias("countries"))
 
 
+INCOME_SHEET = "List of economies"
+INCOME_COLUMNS = ("Economy", "Code", "Region", "Income group", "Lending category")
+
+
+def read_income_workbook(spark: SparkSession, path: str, sheet: str = INCOME_SHEET) -> DataFrame:
+    """The income classification sheet as ``economy, code, region,
+    income_group, lending_category`` (note lines carry only ``economy``)."""
+    raw = read_workbook_sheets(spark, path, INCOME_COLUMNS, sheets=[sheet])
+    return raw.select(
+        F.col("Economy").alias("economy"), F.col("Code").alias("code"), F.col("Region").alias("region"),
+        F.col("Income group").alias("income_group"), F.col("Lending category").alias("lending_category"),
+    )
+
+
 # -------------------------------------------------------------------- jobs
 
 

@@ -1,0 +1,49 @@
+"""Versioned output folders written by ``foreachBatch``.
+
+A micro-batch writes ``<table>/v=<batch id>``.  Spark's output committer
+moves files into that folder only when the write commits, so a version with
+data files is complete, and replaying a batch overwrites exactly its own
+version.  Readers take the greatest committed version.  Old versions stay
+until an operator clears them.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+VERSION = re.compile(r"/v=([0-9]{12})/")
+
+
+def version_path(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/v={batch_id:012d}"
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids with committed data under ``table``, ascending."""
+    try:
+        files = spark.read.parquet(table).inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files if (m := VERSION.search(f))})
+
+
+def _read(spark: SparkSession, table: str, batch_id: int | None, schema: str) -> DataFrame:
+    if batch_id is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(table, batch_id))
+
+
+def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest committed version, or an empty table of ``schema``."""
+    versions = committed_versions(spark, table)
+    return _read(spark, table, versions[-1] if versions else None, schema)
+
+
+def read_before(spark: SparkSession, table: str, batch_id: int, schema: str) -> DataFrame:
+    """The newest committed version older than ``batch_id`` (the state a
+    replayed batch starts from), or an empty table."""
+    older = [v for v in committed_versions(spark, table) if v < batch_id]
+    return _read(spark, table, older[-1] if older else None, schema)
