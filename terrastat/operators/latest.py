@@ -25,8 +25,10 @@ def latest(
 
     ``date_col`` becomes the newest date of the group, so one result row may
     mix years.  A column that is null in every row of the group stays null.
+    Rows with a null group key are dropped.
     """
     by = list(by)
+    df = df.dropna(subset=by)
     measures = [c for c in (columns or df.columns) if c not in by and c != date_col]
     date = q(date_col)
     aggs = [F.max(date).alias(date_col)]
