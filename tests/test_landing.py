@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from terrastat.plans import charts, energy
+from terrastat.plans.indicators import classify_pull_rows
 from terrastat.plans.landing import (
     land_disaster_records,
     quarantine_pulls,
@@ -35,8 +36,9 @@ def test_quarantine_passes_good_rows_unchanged(spark, data_root, scratch):
     bad = spark.read.parquet(os.path.join(scratch, "bad"))
     assert good.columns == obs.columns
     assert bad.where(F.col("reason").isNull()).count() == 0
-    raw_bad = obs.join(bad.drop("reason"), obs.columns, "left_semi").count()
-    assert good.count() + raw_bad == obs.count()
+    raw_bad = classify_pull_rows(obs).where(F.col("reason").isNotNull())
+    assert good.count() + raw_bad.count() == obs.count()
+    assert raw_bad.distinct().count() == bad.count()
     assert good.where((F.col("iso_code") == "") | (F.col("value") < 0)).count() == 0
 
 
