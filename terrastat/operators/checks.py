@@ -20,12 +20,24 @@ def require_columns(df: DataFrame, columns: Sequence[str], what: str = "column")
         raise ValueError(f"unknown {what}: {', '.join(missing)}; available: {', '.join(df.columns)}")
 
 
+def member_counts(found: DataFrame, expected: Sequence[str], base: str, member_col: str = "member") -> DataFrame:
+    """``member, rows, base_rows`` for each expected member: its row count in
+    ``found`` (0 when absent) and the base member's.  One aggregate over
+    ``found`` computes every count; no join is needed."""
+    names = list(expected) + ([] if base in expected else [base])
+    col = F.col(member_col)
+    counts = found.agg(*[F.count_if(col == F.lit(m)).alias(f"_{i}") for i, m in enumerate(names)])
+    base_rows = F.col(f"_{names.index(base)}")
+    pairs = F.array(*[F.struct(F.lit(m).alias("member"), F.col(f"_{i}").alias("rows")) for i, m in enumerate(expected)])
+    return counts.select(F.explode(pairs).alias("_m"), base_rows.alias("base_rows")).select(
+        F.col("_m.member").alias("member"), F.col("_m.rows").cast("long").alias("rows"), F.col("base_rows").cast("long").alias("base_rows")
+    )
+
+
 def missing_members(found: DataFrame, expected: Sequence[str], member_col: str = "member") -> DataFrame:
     """Expected members that no row of ``found`` carries (exact match)."""
-    spark = found.sparkSession
-    exp = spark.createDataFrame([(m,) for m in expected], "member string")
-    have = found.select(F.col(member_col).alias("member")).distinct()
-    return exp.join(have, "member", "left_anti")
+    counts = member_counts(found, expected, expected[0], member_col)
+    return counts.where(F.col("rows") == 0).select("member")
 
 
 def row_count_mismatches(
@@ -33,21 +45,8 @@ def row_count_mismatches(
 ) -> DataFrame:
     """Members whose row count differs from the base member's; an absent
     member counts 0 rows.  Keys are not compared, only counts."""
-    spark = found.sparkSession
-    exp = spark.createDataFrame([(m,) for m in expected], "member string")
-    counts = found.groupBy(F.col(member_col).alias("member")).agg(F.count(F.lit(1)).alias("rows"))
-    per = exp.join(counts, "member", "left").select("member", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
-    base_row = (
-        spark.createDataFrame([(base,)], "member string")
-        .join(counts, "member", "left")
-        .select(F.lit(1).alias("_one"), F.coalesce("rows", F.lit(0)).cast("long").alias("base_rows"))
-    )
-    return (
-        per.withColumn("_one", F.lit(1))
-        .join(F.broadcast(base_row), "_one")
-        .where(F.col("rows") != F.col("base_rows"))
-        .select("member", "rows", "base_rows")
-    )
+    counts = member_counts(found, expected, base, member_col)
+    return counts.where(F.col("rows") != F.col("base_rows"))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

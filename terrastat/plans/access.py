@@ -12,7 +12,7 @@ from terrastat.plans.indicators import (
     ELECTRICITY,
     FOREST,
     POPULATION_SQL,
-    current_snapshot,
+    current_values,
     latest_values,
     population_by_code,
 )
@@ -41,7 +41,7 @@ def access_table(
 ) -> DataFrame:
     """Latest electricity and cooking access per country with name, continent,
     GDP per person and population; shares and GDP rounded to 2 places."""
-    latest = latest_values(current_snapshot(obs, [ELECTRICITY, COOKING]))
+    latest = latest_values(current_values(obs, [ELECTRICITY, COOKING]))
     wide = keep_countries(series_wide(latest, {"cooking": COOKING, "electricity": ELECTRICITY}), countries)
     dim = bounded_broadcast(countries.select(F.col("iso3").alias("iso_code"), F.col("name_short").alias("country_name"), "continent"))
     gdp = gdp_per_capita.select("iso_code", F.col("value").alias("gdp_per_capita"))
@@ -65,7 +65,7 @@ def profile_table(
 ) -> DataFrame:
     """One row per country with its latest population, forest, access shares,
     GDP, income group and debt risk (null where a source has nothing)."""
-    latest = latest_values(current_snapshot(obs, [FOREST, ELECTRICITY, COOKING]))
+    latest = latest_values(current_values(obs, [FOREST, ELECTRICITY, COOKING]))
     wide = series_wide(latest, {"forest": FOREST, "electricity": ELECTRICITY, "cooking": COOKING})
     long = outlook_long(outlook)
     gdp = outlook_latest(long, GDP, scale=1e9).select("iso_code", F.col("value").alias("gdp"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from terrastat.operators.latest import keep_first, latest_row
 from terrastat.operators.lookup import add_geometries, filter_countries, keep_countries
-from terrastat.plans.indicators import CURRENT_SQL, FOREST, current_snapshot
+from terrastat.plans.indicators import CURRENT_SQL, FOREST, current_snapshot, current_values
 from terrastat.sources.catalog import Tables
 
 # Countries of the Congo basin, flagged on the map.
@@ -45,7 +45,7 @@ def forest_map(
 
 def cover_change(obs: DataFrame, countries: DataFrame) -> DataFrame:
     """Change in forest share between each country's first and latest year."""
-    cur = keep_countries(current_snapshot(obs, [FOREST]).where(F.col("value").isNotNull()), countries)
+    cur = keep_countries(current_values(obs, [FOREST]).where(F.col("value").isNotNull()), countries)
     agg = cur.groupBy("iso_code").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("year").alias("first_year"),

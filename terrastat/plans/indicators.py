@@ -49,6 +49,16 @@ def current_snapshot(obs: DataFrame, series: Sequence[str] | None = None) -> Dat
     return cur.select(*SNAPSHOT_COLUMNS)
 
 
+def current_values(obs: DataFrame, series: Sequence[str] | None = None) -> DataFrame:
+    """The current table without names: ``iso_code, indicator, year, value,
+    retrieved_at, pull_id``.  Leaving the name out of the reduction keeps its
+    buffer small; most jobs need only values."""
+    if series is not None:
+        obs = obs.where(F.col("indicator").isin(list(series)))
+    cur = newest_per_key(obs, KEY, ["retrieved_at", "pull_id"], ["value"])
+    return cur.select(*KEY, "value", "retrieved_at", "pull_id")
+
+
 def latest_values(current: DataFrame) -> DataFrame:
     """Latest non-null current value of every series per entity, with its year."""
     known = current.where(F.col("value").isNotNull())
@@ -65,13 +75,13 @@ def population_by_code(obs: DataFrame) -> DataFrame:
     """An entity's latest population, one row per iso_code (``iso_code,
     population``), for lookups: the newest current non-null SP.POP.TOTL value.
     The snapshot holds one row per code and year, so the newest is unique."""
-    cur = current_snapshot(obs, [POPULATION]).where(F.col("value").isNotNull())
+    cur = current_values(obs, [POPULATION]).where(F.col("value").isNotNull())
     return cur.groupBy("iso_code").agg(F.max_by("value", "year").alias("population"))
 
 
 def series_latest(obs: DataFrame, code: str) -> DataFrame:
     """``iso_code, year, value`` of the latest current value of one series."""
-    cur = current_snapshot(obs, [code])
+    cur = current_values(obs, [code])
     return latest_values(cur).select("iso_code", "year", "value")
 
 
@@ -288,20 +298,20 @@ def prepare_population(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_indicator_values(spark: SparkSession, folder: str) -> DataFrame:
     """Latest non-null current value of every series per entity."""
-    return latest_values(current_snapshot(Tables(spark, folder).indicator_observations))
+    return latest_values(current_values(Tables(spark, folder).indicator_observations))
 
 
 def indicator_per_capita(spark: SparkSession, folder: str) -> DataFrame:
     """Series counted in persons or money, per person of the entity's latest population."""
     obs = Tables(spark, folder).indicator_observations
     pop = population_by_code(obs)
-    return per_capita_values(current_snapshot(obs), pop)
+    return per_capita_values(current_values(obs), pop)
 
 
 def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per series: how many countries have current data, over which years."""
     t = Tables(spark, folder)
-    return coverage(t.indicator_observations, current_snapshot(t.indicator_observations), t.countries)
+    return coverage(t.indicator_observations, current_values(t.indicator_observations), t.countries)
 
 
 def indicator_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,19 +331,19 @@ def validate_indicator_pulls(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Every current series completed by straight-line interpolation."""
-    return fill_gaps(current_snapshot(Tables(spark, folder).indicator_observations))
+    return fill_gaps(current_values(Tables(spark, folder).indicator_observations))
 
 
 def indicator_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares yearly trend of each series per country since 2000."""
     t = Tables(spark, folder)
-    return trend_slopes(current_snapshot(t.indicator_observations), t.countries)
+    return trend_slopes(current_values(t.indicator_observations), t.countries)
 
 
 def rank_by_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """Global ranking of countries by their latest value of each series."""
     t = Tables(spark, folder)
-    return ranked_latest(latest_values(current_snapshot(t.indicator_observations)), t.countries)
+    return ranked_latest(latest_values(current_values(t.indicator_observations)), t.countries)
 
 
 def top_countries_by_indicator(
@@ -341,7 +351,7 @@ def top_countries_by_indicator(
 ) -> DataFrame:
     """The k countries with the largest latest value of one series."""
     t = Tables(spark, folder)
-    latest = latest_values(current_snapshot(t.indicator_observations, [indicator]))
+    latest = latest_values(current_values(t.indicator_observations, [indicator]))
     return top_countries(latest, t.countries, indicator, k)
 
 
@@ -353,14 +363,14 @@ def approx_distinct_entities_per_series(spark: SparkSession, folder: str) -> Dat
 def approx_indicator_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of countries' latest values per series."""
     t = Tables(spark, folder)
-    return quantiles_estimate(latest_values(current_snapshot(t.indicator_observations)), t.countries)
+    return quantiles_estimate(latest_values(current_values(t.indicator_observations)), t.countries)
 
 
 def electricity_access_gap(spark: SparkSession, folder: str) -> DataFrame:
     """People without electricity per country and continent."""
     t = Tables(spark, folder)
     obs = t.indicator_observations
-    latest = latest_values(current_snapshot(obs, [ELECTRICITY]))
+    latest = latest_values(current_values(obs, [ELECTRICITY]))
     pop = population_by_code(obs)
     return access_gap(latest, pop, t.countries)
 
