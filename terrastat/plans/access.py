@@ -11,10 +11,10 @@ from terrastat.plans.indicators import (
     COOKING,
     ELECTRICITY,
     FOREST,
+    POPULATION,
     POPULATION_SQL,
     current_values,
     latest_values,
-    population_by_code,
 )
 from terrastat.plans.names import debt_distress, income_levels
 from terrastat.plans.outlook import (
@@ -23,6 +23,7 @@ from terrastat.plans.outlook import (
     OUTLOOK_LONG_PARITY_SQL,
     OUTLOOK_LONG_SQL,
     outlook_latest,
+    outlook_latest_wide,
     outlook_long,
 )
 from terrastat.sources.catalog import Tables
@@ -40,13 +41,17 @@ def access_table(
     obs: DataFrame, countries: DataFrame, gdp_per_capita: DataFrame, round_cooking: bool = True
 ) -> DataFrame:
     """Latest electricity and cooking access per country with name, continent,
-    GDP per person and population; shares and GDP rounded to 2 places."""
-    latest = latest_values(current_values(obs, [ELECTRICITY, COOKING]))
-    wide = keep_countries(series_wide(latest, {"cooking": COOKING, "electricity": ELECTRICITY}), countries)
+    GDP per person and population; shares and GDP rounded to 2 places.
+
+    Access shares and population come from one pass over the pulls: one
+    current-table reduction and one latest-value reduction for the three
+    series together."""
+    latest = latest_values(current_values(obs, [ELECTRICITY, COOKING, POPULATION]))
+    wide = series_wide(latest, {"cooking": COOKING, "electricity": ELECTRICITY, "population": POPULATION})
+    wide = keep_countries(wide.where(F.col("cooking").isNotNull() | F.col("electricity").isNotNull()), countries)
     dim = bounded_broadcast(countries.select(F.col("iso3").alias("iso_code"), F.col("name_short").alias("country_name"), "continent"))
     gdp = gdp_per_capita.select("iso_code", F.col("value").alias("gdp_per_capita"))
-    pop = population_by_code(obs)
-    rows = wide.join(dim, "iso_code", "left").join(gdp, "iso_code", "left").join(pop, "iso_code", "left")
+    rows = wide.join(dim, "iso_code", "left").join(gdp, "iso_code", "left")
     cooking = round_half_even("cooking", 2) if round_cooking else F.col("cooking")
     return rows.select(
         "iso_code",
@@ -65,22 +70,13 @@ def profile_table(
 ) -> DataFrame:
     """One row per country with its latest population, forest, access shares,
     GDP, income group and debt risk (null where a source has nothing)."""
-    latest = latest_values(current_values(obs, [FOREST, ELECTRICITY, COOKING]))
-    wide = series_wide(latest, {"forest": FOREST, "electricity": ELECTRICITY, "cooking": COOKING})
-    long = outlook_long(outlook)
-    gdp = outlook_latest(long, GDP, scale=1e9).select("iso_code", F.col("value").alias("gdp"))
-    gdppc = outlook_latest(long, GDP_PER_CAPITA).select("iso_code", F.col("value").alias("gdp_per_capita"))
+    series = {"population": POPULATION, "forest": FOREST, "electricity": ELECTRICITY, "cooking": COOKING}
+    wide = series_wide(latest_values(current_values(obs, list(series.values()))), series)
+    gdp = outlook_latest_wide(outlook_long(outlook), {"gdp": (GDP, 1e9), "gdp_per_capita": (GDP_PER_CAPITA, 1.0)})
     inc = income_levels(income).groupBy("iso_code").agg(F.max("income_level").alias("income_level"))
     debt = debt_distress(grid, countries)
     base = countries.select(F.col("iso3").alias("iso_code"), "name_short", "continent")
-    out = (
-        base.join(population_by_code(obs), "iso_code", "left")
-        .join(wide, "iso_code", "left")
-        .join(gdp, "iso_code", "left")
-        .join(gdppc, "iso_code", "left")
-        .join(inc, "iso_code", "left")
-        .join(debt, "iso_code", "left")
-    )
+    out = base.join(wide, "iso_code", "left").join(gdp, "iso_code", "left").join(inc, "iso_code", "left").join(debt, "iso_code", "left")
     return out.select(
         F.col("iso_code").alias("iso3"), "name_short", "continent", "population", "forest", "electricity",
         "cooking", "gdp", "gdp_per_capita", "income_level", "debt_distress",

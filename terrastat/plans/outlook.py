@@ -58,6 +58,20 @@ def outlook_latest(long: DataFrame, subject: str, min_year: int = 2018, target_y
     return latest.select("iso_code", (F.col("value") * F.lit(float(scale))).alias("value"))
 
 
+def outlook_latest_wide(
+    long: DataFrame, subjects: dict[str, tuple[str, float]], min_year: int = 2018, target_year: int = 2022
+) -> DataFrame:
+    """Latest value of several subjects per country side by side, in one
+    aggregate: ``{column: (subject, scale)}``."""
+    rows = long.where(F.col("indicator").isin([s for s, _ in subjects.values()]) & F.col("year").between(min_year, target_year))
+    order = F.struct("year", "value")
+    cols = [
+        (F.max_by("value", F.when(F.col("indicator") == subject, order)) * F.lit(float(scale))).alias(name)
+        for name, (subject, scale) in subjects.items()
+    ]
+    return rows.groupBy("iso_code").agg(*cols)
+
+
 def latest_subjects(long: DataFrame, min_year: int = 2018, target_year: int = 2022) -> DataFrame:
     """Latest value of every subject per country within the window, with its year."""
     rows = long.where(F.col("year").between(min_year, target_year))
