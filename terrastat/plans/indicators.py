@@ -126,22 +126,42 @@ def coverage(obs: DataFrame, current: DataFrame, countries: DataFrame) -> DataFr
     )
 
 
-def revisions(obs: DataFrame) -> DataFrame:
+def revisions(obs: DataFrame, split_by: str = "month") -> DataFrame:
     """Each change of value between consecutive pulls of one (entity, series, year).
 
-    Pulls are ordered by retrieval time, then pull id.  A row landed twice sits
-    next to its copy with the same value, so it never shows up as a change and
-    no separate de-duplication pass is needed.
+    Pulls are ordered by retrieval time, then pull id.  Copies of a row
+    collapse first (a map-side aggregate), so a pull landed twice is one
+    row.  A key pulled very often would put all its rows in one window task,
+    so each key's rows are split by retrieval period (``split_by``, a
+    ``date_trunc`` unit): consecutive pairs are found inside each period,
+    and the first row of a period is paired with the last row of the key's
+    previous period through a small table of period ends.
     """
-    w = Window.partitionBy(*KEY).orderBy("retrieved_at", "pull_id")
-    prev = obs.select(*KEY, "value", "retrieved_at", "pull_id").select(
+    rows = obs.select(*KEY, "value", "retrieved_at", "pull_id").distinct()
+    rows = rows.withColumn("_seg", F.date_trunc(split_by, F.col("retrieved_at")))
+    w = Window.partitionBy(*KEY, "_seg").orderBy("retrieved_at", "pull_id")
+    local = rows.select(
         "*",
         F.lag("value").over(w).alias("old_value"),
         F.lag("pull_id").over(w).alias("old_pull_id"),
         F.row_number().over(w).alias("_pos"),
     )
-    changed = (F.col("_pos") > 1) & ~F.col("old_value").eqNullSafe(F.col("value"))
-    return prev.where(changed).select(
+    inner = local.where(F.col("_pos") > 1)
+    # Last row of each period, and for each period the last row of the one before.
+    ends = local.groupBy(*KEY, "_seg").agg(
+        F.max(F.struct("retrieved_at", "pull_id", "value")).alias("_last")
+    )
+    prev = ends.select(
+        *KEY, "_seg", F.lag("_last").over(Window.partitionBy(*KEY).orderBy("_seg")).alias("_prev")
+    ).where(F.col("_prev").isNotNull())
+    firsts = local.where(F.col("_pos") == 1).drop("old_value", "old_pull_id").join(prev, [*KEY, "_seg"])
+    firsts = firsts.select(
+        *KEY, "value", "retrieved_at", "pull_id",
+        F.col("_prev.value").alias("old_value"), F.col("_prev.pull_id").alias("old_pull_id"),
+    )
+    pairs = inner.select(*KEY, "value", "retrieved_at", "pull_id", "old_value", "old_pull_id").unionByName(firsts)
+    changed = ~F.col("old_value").eqNullSafe(F.col("value"))
+    return pairs.where(changed).select(
         *KEY,
         F.col("old_pull_id").cast("long").alias("old_pull_id"),
         F.col("pull_id").cast("long").alias("new_pull_id"),
@@ -153,13 +173,15 @@ def revisions(obs: DataFrame) -> DataFrame:
 
 def tied_newest_values(obs: DataFrame) -> DataFrame:
     """Keys whose newest-retrieval rows disagree (null counting as a value):
-    there the pull-id tie-break decides the current value."""
-    w = Window.partitionBy(*KEY)
-    newest = obs.select(*KEY, "retrieved_at", "value").withColumn(
-        "_newest", F.max("retrieved_at").over(w)
-    ).where(F.col("retrieved_at") == F.col("_newest"))
-    values = newest.select(*KEY, "value").distinct()
-    return values.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    there the pull-id tie-break decides the current value.
+
+    Three aggregates, each combined map side so hot keys and copies shrink
+    before they are shuffled: distinct values per retrieval time, their
+    count per time, and the count at the newest time per key."""
+    values = obs.select(*KEY, "retrieved_at", "value").distinct()
+    per_time = values.groupBy(*KEY, "retrieved_at").agg(F.count(F.lit(1)).alias("n"))
+    newest = per_time.groupBy(*KEY).agg(F.max_by("n", "retrieved_at").alias("n"))
+    return newest.where(F.col("n") > 1).select(*KEY, F.col("n").cast("long").alias("n"))
 
 
 def validation_rules() -> list[tuple[str, Column]]:
