@@ -56,6 +56,24 @@ def drop_unnamed(df: DataFrame) -> DataFrame:
     return df.select(*[q(c) for c in df.columns if c not in drop])
 
 
+def filter_rows(
+    df: DataFrame,
+    equals: Mapping[str, object] | None = None,
+    isin: Mapping[str, Sequence] | None = None,
+    between: Mapping[str, tuple] | None = None,
+) -> DataFrame:
+    """Keep rows matching every condition: ``column == value``, ``column IN
+    values`` and inclusive ``low <= column <= high`` bounds."""
+    cond = F.lit(True)
+    for c, v in (equals or {}).items():
+        cond = cond & (q(c) == F.lit(v))
+    for c, vs in (isin or {}).items():
+        cond = cond & q(c).isin(list(vs))
+    for c, (lo, hi) in (between or {}).items():
+        cond = cond & q(c).between(lo, hi)
+    return df.where(cond)
+
+
 def exclude_value(df: DataFrame, column: str, value) -> DataFrame:
     """Drop rows equal to ``value``; rows where the column is null stay."""
     return df.where(~q(column).eqNullSafe(F.lit(value)))

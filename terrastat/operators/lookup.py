@@ -175,6 +175,28 @@ def per_capita(
     return joined.select(*[q(c) for c in df.columns if c != name], ratio.alias(name))
 
 
+def add_income_level(df: DataFrame, levels: DataFrame, key: str = "iso_code") -> DataFrame:
+    """Adds ``income_level`` from a table of ``iso_code, income_level``."""
+    return lookup(df, levels, key, "iso_code", "income_level", order_by="income_level")
+
+
+def add_population(df: DataFrame, population: DataFrame, key: str = "iso_code") -> DataFrame:
+    """Adds the entity's latest ``population`` (``iso_code, population``),
+    whatever the year of the row."""
+    return lookup(df, population, key, "iso_code", "population")
+
+
+def add_gdp(df: DataFrame, gdp: DataFrame, key: str = "iso_code", out: str = "gdp") -> DataFrame:
+    """Adds a GDP value (``iso_code, value``) as ``out`` (``gdp`` or ``gdp_per_capita``)."""
+    return lookup(df, gdp, key, "iso_code", "value", out=out)
+
+
+def add_debt_distress(df: DataFrame, ratings: DataFrame, key: str = "iso_code") -> DataFrame:
+    """Adds ``debt_distress`` from a table of ``iso_code, debt_distress``.  The
+    caller's key column may have any name; the ratings keep ``iso_code``."""
+    return lookup(df, ratings, key, "iso_code", "debt_distress")
+
+
 def join_indices(base: DataFrame, others: dict[str, DataFrame], key: str) -> DataFrame:
     """Left-join many one-measure tables (``key, <measure>``) onto ``base``.
 

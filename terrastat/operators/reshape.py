@@ -74,6 +74,20 @@ def melt_years(
     )
 
 
+def melt_indicator_wide(df: DataFrame, names: Sequence[str] = ("iso_code", "country_name")) -> DataFrame:
+    """Melt a series table laid out as two id columns followed by one column
+    per year (``1960``, ``1961``, ... or ``y1960``) into ``iso_code,
+    country_name, year, value``; the year is always an integer."""
+    ids = df.columns[:2]
+    years = {}
+    for c in df.columns[2:]:
+        digits = c[1:] if c[:1].isalpha() else c
+        if len(digits) == 4 and digits.isdigit():
+            years[c] = int(digits)
+    renamed = df.select(*[q(i).alias(n) for i, n in zip(ids, names)], *[q(c) for c in years])
+    return melt_years(renamed, list(names), years)
+
+
 def year_columns(columns: Sequence[str], prefix: str = "y") -> dict[str, int]:
     """``{"y1995": 1995, ...}`` for columns named by a prefix and four digits."""
     out = {}

@@ -54,12 +54,16 @@ def yearly_totals(records: DataFrame, start_year: int = 2000, types: Sequence[st
     )
 
 
-def with_totals(rows: DataFrame, key: str = "iso_code", kind: str = "disaster_type") -> DataFrame:
+def with_totals(
+    rows: DataFrame, key: str = "iso_code", kind: str = "disaster_type", events: str | None = None
+) -> DataFrame:
     """Sum and count per (key, kind) plus one ``Total`` row per key, in one
-    grouping-sets aggregate (no grand total)."""
+    grouping-sets aggregate (no grand total).  Rows are records, or partial
+    totals when ``events`` names their count column (then counts are summed)."""
+    count = F.count(F.lit(1)) if events is None else F.sum(events)
     agg = rows.groupingSets([[key, kind], [key]], key, kind).agg(
         F.sum(F.coalesce("total_affected", F.lit(0.0))).alias("total_affected"),
-        F.count(F.lit(1)).alias("events"),
+        count.alias("events"),
         F.grouping(kind).alias("_g"),
     )
     return agg.select(
@@ -70,6 +74,13 @@ def with_totals(rows: DataFrame, key: str = "iso_code", kind: str = "disaster_ty
     )
 
 
+def collapse_years(yearly: DataFrame) -> DataFrame:
+    """Re-sum yearly totals per code and type (events are summed, not recounted)."""
+    return yearly.groupBy("iso_code", "disaster_type").agg(
+        F.sum("total_affected").alias("total_affected"), F.sum("events").cast("long").alias("events")
+    )
+
+
 def affected_share(totals: DataFrame, pop: DataFrame) -> DataFrame:
     """Adds ``total_affected_per_capita`` = affected / latest population x 100."""
     side = pop.select(F.col("iso_code").alias("_pk"), "population")

@@ -91,6 +91,11 @@ def read_income_workbook(spark: SparkSession, path: str, sheet: str = INCOME_SHE
 # -------------------------------------------------------------------- jobs
 
 
+def prepare_income_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Income group per economy code, for economies that have one."""
+    return income_levels(Tables(spark, folder).income_classes)
+
+
 def resolve_country_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct free-text country name in the sources, resolved to a code."""
     t = Tables(spark, folder)
@@ -115,3 +120,9 @@ def debt_income_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     return crosstab(debt_distress(t.debt_grid, t.countries), t.income_classes)
 
 
+
+
+PREPARE_INCOME_LEVELS_SQL = """
+SELECT code AS iso_code, income_group AS income_level FROM income_classes
+WHERE code IS NOT NULL AND income_group IS NOT NULL
+"""

@@ -141,3 +141,26 @@ def test_checks(spark):
 def test_drop_unnamed(spark):
     df = spark.createDataFrame([(1, 2, 3)], "a int, `Unnamed: 1` int, _c2 int")
     assert drop_unnamed(df).columns == ["a"]
+
+
+def test_filter_rows_and_melt_wide_series(spark):
+    from terrastat.operators.columns import filter_rows
+    from terrastat.operators.reshape import melt_indicator_wide
+
+    df = spark.createDataFrame([("A", "x", 2019, 1.0), ("B", "y", 2021, 2.0)], "k string, c string, year int, v double")
+    assert [r.k for r in filter_rows(df, equals={"c": "y"}, isin={"k": ["A", "B"]}, between={"year": (2020, 2022)}).collect()] == ["B"]
+    wide = spark.createDataFrame([("AAA", "Aland", 1.0, None)], "`Country Code` string, `Country Name` string, `1960` double, `1961` double")
+    got = [tuple(r) for r in melt_indicator_wide(wide).orderBy("year").collect()]
+    assert got == [("AAA", "Aland", 1960, 1.0), ("AAA", "Aland", 1961, None)]
+
+
+def test_collapse_years_sums_partials(spark):
+    from terrastat.plans.disasters import collapse_years, with_totals
+
+    yearly = spark.createDataFrame(
+        [(2020, "Flood", "AAA", 5.0, 2), (2021, "Flood", "AAA", 1.0, 1), (2021, "Storm", "AAA", 0.0, 3)],
+        "year int, disaster_type string, iso_code string, total_affected double, events long",
+    )
+    assert {(r.disaster_type, r.total_affected, r.events) for r in collapse_years(yearly).collect()} == {("Flood", 6.0, 3), ("Storm", 0.0, 3)}
+    tot = {r.disaster_type: (r.total_affected, r.events) for r in with_totals(yearly, events="events").collect()}
+    assert tot["Total"] == (6.0, 6)

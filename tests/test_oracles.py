@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from terrastat.plans import access, adaptation, disasters, energy, forest, indicators, minerals, outlook, population, temperature
+from terrastat.plans import access, adaptation, disasters, energy, forest, indicators, minerals, names, outlook, population, temperature
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -58,6 +58,7 @@ CASES = [
     (outlook.outlook_gdp_growth, outlook.OUTLOOK_GDP_GROWTH_SQL),
     (minerals.prepare_minerals, minerals.PREPARE_MINERALS_SQL),
     (minerals.mineral_top_producers_share, minerals.MINERAL_TOP_PRODUCERS_SHARE_SQL),
+    (names.prepare_income_levels, names.PREPARE_INCOME_LEVELS_SQL),
 ]
 
 
