@@ -107,7 +107,7 @@ def country_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile_table(t.indicator_observations, t.countries, t.economic_outlook, t.income_classes, t.debt_grid)
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 _ROUND2 = "round_even({x} * 100, 0) / 100"
 

@@ -259,7 +259,7 @@ def ingest_disaster_records(spark: SparkSession, folder: str) -> DataFrame:
     return good.select(*RECORD_COLUMNS, "in_countries")
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 _CLIMATE_ROWS = """,
 recs AS (SELECT DISTINCT dis_no, year, disaster_type, iso AS iso_code, total_affected

@@ -146,7 +146,7 @@ def co2_per_capita_continent(spark: SparkSession, folder: str, start_year: int =
     return co2_continents(Tables(spark, folder).owid_panel, start_year)
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 _LATEST_PANEL = "WITH lat AS (SELECT iso_code, country, max(year) AS year, " + ", ".join(
     f"arg_max({m}, CASE WHEN {m} IS NOT NULL THEN year END) AS {m}" for m in PANEL_MEASURES

@@ -81,7 +81,7 @@ def load_geometries(spark: SparkSession, folder: str) -> DataFrame:
     return shapes(Tables(spark, folder).geometries)
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 LOAD_GEOMETRIES_SQL = """
 SELECT arg_min(flourish_geom, ordinal) AS flourish_geom, iso_code FROM geometries

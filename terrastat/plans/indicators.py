@@ -397,7 +397,7 @@ def electricity_access_gap(spark: SparkSession, folder: str) -> DataFrame:
     return access_gap(latest, pop, t.countries)
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 CURRENT_SQL = """
 WITH current AS (

@@ -98,7 +98,7 @@ def mineral_top_producers_share(spark: SparkSession, folder: str) -> DataFrame:
     return top_producers(Tables(spark, folder).mineral_production)
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 PREPARE_MINERALS_SQL = """
 SELECT country, unit, production_2020 AS prod_2020, share_pct, sheet AS mineral FROM mineral_production

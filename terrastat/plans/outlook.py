@@ -158,7 +158,7 @@ def drop_unnamed_columns(spark: SparkSession, folder: str) -> DataFrame:
     return drop_unnamed(Tables(spark, folder).economic_outlook)
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 _YEARS = ", ".join(f"y{y}" for y in range(1980, 2028))
 

@@ -99,7 +99,7 @@ def population_pivot_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return pivot_duplicates(Tables(spark, folder).population_prospects)
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 _GROWTH = """
 WITH r AS (
