@@ -16,7 +16,7 @@ from terrastat.functions.numeric import share_pct
 from terrastat.functions.text import recode
 from terrastat.operators.checks import require_columns
 from terrastat.operators.latest import latest
-from terrastat.operators.lookup import bounded_broadcast, country_attribute, filter_countries, keep_countries
+from terrastat.operators.lookup import bounded_broadcast, filter_countries, keep_countries
 from terrastat.operators.reshape import melt_long, pivot_wide
 from terrastat.plans.names import income_levels
 from terrastat.sources.catalog import Tables

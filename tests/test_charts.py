@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from terrastat.plans.adaptation import ranking_table
 from terrastat.plans.energy import renewables_table

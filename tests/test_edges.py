@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from terrastat.operators.lookup import add_debt_distress, filter_countries
 from terrastat.plans.access import access_table

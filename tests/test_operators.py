@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from terrastat.functions import parse_number, parse_number_strict, round_half_even, share_pct

@@ -1,7 +1,6 @@
 """Round trips: write rows in each landed format, read them back."""
 
 import csv
-import io
 import json
 import os
 import zipfile
