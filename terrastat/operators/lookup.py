@@ -63,8 +63,10 @@ def lookup(
 
 
 def keep_countries(df: DataFrame, countries: DataFrame, key: str = "iso_code", by: str = "iso3") -> DataFrame:
-    """Keep rows whose ``key`` is a country of the dimension (by ISO3 or ISO numeric)."""
-    dim = bounded_broadcast(countries.select(q(by).alias("_ck")).distinct())
+    """Keep rows whose ``key`` is a country of the dimension (by ISO3 or ISO
+    numeric).  A semi join never multiplies rows, so the dimension needs no
+    de-duplication."""
+    dim = bounded_broadcast(countries.select(q(by).alias("_ck")))
     return df.join(dim, q(key) == F.col("_ck"), "left_semi")
 
 

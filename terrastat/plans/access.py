@@ -14,7 +14,6 @@ from terrastat.plans.indicators import (
     POPULATION,
     POPULATION_SQL,
     current_values,
-    latest_values,
 )
 from terrastat.plans.names import debt_distress, income_levels
 from terrastat.plans.outlook import (
@@ -29,12 +28,16 @@ from terrastat.plans.outlook import (
 from terrastat.sources.catalog import Tables
 
 
-def series_wide(latest: DataFrame, series: dict[str, str]) -> DataFrame:
-    """Latest values of a few series side by side per code (``{column: code}``);
-    the years may differ."""
-    rows = latest.where(F.col("indicator").isin(list(series.values())))
-    cols = [F.max(F.when(F.col("indicator") == code, F.col("value"))).alias(name) for name, code in series.items()]
-    return rows.groupBy("iso_code").agg(*cols)
+def latest_wide(current: DataFrame, series: dict[str, str]) -> DataFrame:
+    """Latest non-null current value of a few series side by side per code
+    (``{column: code}``), in one aggregate over the current table; the years
+    may differ.  The current table holds one row per code, series and year,
+    so the newest year of a series is unique."""
+    known = current.where(F.col("value").isNotNull() & F.col("indicator").isin(list(series.values())))
+    cols = [
+        F.max_by("value", F.when(F.col("indicator") == code, F.col("year"))).alias(name) for name, code in series.items()
+    ]
+    return known.groupBy("iso_code").agg(*cols)
 
 
 def access_table(
@@ -46,8 +49,8 @@ def access_table(
     Access shares and population come from one pass over the pulls: one
     current-table reduction and one latest-value reduction for the three
     series together."""
-    latest = latest_values(current_values(obs, [ELECTRICITY, COOKING, POPULATION]))
-    wide = series_wide(latest, {"cooking": COOKING, "electricity": ELECTRICITY, "population": POPULATION})
+    series = {"cooking": COOKING, "electricity": ELECTRICITY, "population": POPULATION}
+    wide = latest_wide(current_values(obs, list(series.values())), series)
     wide = keep_countries(wide.where(F.col("cooking").isNotNull() | F.col("electricity").isNotNull()), countries)
     dim = bounded_broadcast(countries.select(F.col("iso3").alias("iso_code"), F.col("name_short").alias("country_name"), "continent"))
     gdp = gdp_per_capita.select("iso_code", F.col("value").alias("gdp_per_capita"))
@@ -71,8 +74,9 @@ def profile_table(
     """One row per country with its latest population, forest, access shares,
     GDP, income group and debt risk (null where a source has nothing)."""
     series = {"population": POPULATION, "forest": FOREST, "electricity": ELECTRICITY, "cooking": COOKING}
-    wide = series_wide(latest_values(current_values(obs, list(series.values()))), series)
-    gdp = outlook_latest_wide(outlook_long(outlook), {"gdp": (GDP, 1e9), "gdp_per_capita": (GDP_PER_CAPITA, 1.0)})
+    wide = latest_wide(current_values(obs, list(series.values())), series)
+    long = outlook_long(outlook, subjects=[GDP, GDP_PER_CAPITA], years=(2018, 2022))
+    gdp = outlook_latest_wide(long, {"gdp": (GDP, 1e9), "gdp_per_capita": (GDP_PER_CAPITA, 1.0)})
     inc = income_levels(income).groupBy("iso_code").agg(F.max("income_level").alias("income_level"))
     debt = debt_distress(grid, countries)
     base = countries.select(F.col("iso3").alias("iso_code"), "name_short", "continent")
@@ -89,7 +93,8 @@ def profile_table(
 def electricity_cooking(spark: SparkSession, folder: str, min_year: int = 2018, target_year: int = 2022) -> DataFrame:
     """Latest electricity and clean-cooking access per country with GDP per person and population."""
     t = Tables(spark, folder)
-    gdppc = outlook_latest(outlook_long(t.economic_outlook), GDP_PER_CAPITA, min_year, target_year)
+    long = outlook_long(t.economic_outlook, subjects=[GDP_PER_CAPITA], years=(min_year, target_year))
+    gdppc = outlook_latest(long, GDP_PER_CAPITA, min_year, target_year)
     return access_table(t.indicator_observations, t.countries, gdppc)
 
 
@@ -97,7 +102,8 @@ def electricity_cooking_parity(spark: SparkSession, folder: str, min_year: int =
     """The access table as originally published: cooking unrounded and outlook
     numbers read with hyphens stripped."""
     t = Tables(spark, folder)
-    gdppc = outlook_latest(outlook_long(t.economic_outlook, strip_hyphens=True), GDP_PER_CAPITA, min_year, target_year)
+    long = outlook_long(t.economic_outlook, strip_hyphens=True, subjects=[GDP_PER_CAPITA], years=(min_year, target_year))
+    gdppc = outlook_latest(long, GDP_PER_CAPITA, min_year, target_year)
     return access_table(t.indicator_observations, t.countries, gdppc, round_cooking=False)
 
 

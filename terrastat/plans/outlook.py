@@ -8,6 +8,8 @@ form built by :func:`outlook_long`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +26,34 @@ MISSING_MARKERS = ("--", "n/a", "NA", "nan")
 ID_COLUMNS = ["iso", "weo_subject_code", "subject_descriptor", "units", "scale"]
 
 
-def outlook_cells(outlook: DataFrame) -> DataFrame:
+def outlook_cells(
+    outlook: DataFrame, subjects: Sequence[str] | None = None, years: tuple[int, int] | None = None
+) -> DataFrame:
     """Data rows melted to one text cell per year: ``iso, weo_subject_code,
-    subject_descriptor, units, scale, year, cell``."""
-    years = year_columns(outlook.columns)
+    subject_descriptor, units, scale, year, cell``.
+
+    ``subjects`` and ``years`` (inclusive bounds) restrict the rows and the
+    year columns before the melt, so the scan reads only those columns."""
+    cols = year_columns(outlook.columns)
+    if years is not None:
+        cols = {c: y for c, y in cols.items() if years[0] <= y <= years[1]}
     rows = outlook.where(F.col("iso").isNotNull())
-    return melt_years(rows, ID_COLUMNS, years, "year", "cell", cast="string")
+    if subjects is not None:
+        rows = rows.where(F.col("weo_subject_code").isin(list(subjects)))
+    return melt_years(rows, ID_COLUMNS, cols, "year", "cell", cast="string")
 
 
-def outlook_long(outlook: DataFrame, strip_hyphens: bool = False) -> DataFrame:
+def outlook_long(
+    outlook: DataFrame,
+    strip_hyphens: bool = False,
+    subjects: Sequence[str] | None = None,
+    years: tuple[int, int] | None = None,
+) -> DataFrame:
     """One numeric value per country, subject and year; unparsable and empty
     cells are dropped.  ``strip_hyphens`` reproduces the original tables,
-    which removed every hyphen (so negative numbers turned positive)."""
-    cells = outlook_cells(outlook)
+    which removed every hyphen (so negative numbers turned positive).
+    ``subjects`` and ``years`` limit what is read and melted."""
+    cells = outlook_cells(outlook, subjects, years)
     value = parse_number(F.col("cell"), strip_hyphens=strip_hyphens)
     out = cells.select(
         F.col("iso").alias("iso_code"),
@@ -122,25 +139,27 @@ def prepare_economic_outlook_parity(spark: SparkSession, folder: str) -> DataFra
 
 def latest_gdp(spark: SparkSession, folder: str, min_year: int = 2018, target_year: int = 2022) -> DataFrame:
     """Latest GDP in US dollars per country within the year window."""
-    long = outlook_long(Tables(spark, folder).economic_outlook)
+    long = outlook_long(Tables(spark, folder).economic_outlook, subjects=[GDP], years=(min_year, target_year))
     return outlook_latest(long, GDP, min_year, target_year, scale=1e9)
 
 
 def latest_gdp_per_capita(spark: SparkSession, folder: str, min_year: int = 2018, target_year: int = 2022) -> DataFrame:
     """Latest GDP per person in US dollars per country within the year window."""
-    long = outlook_long(Tables(spark, folder).economic_outlook)
+    long = outlook_long(Tables(spark, folder).economic_outlook, subjects=[GDP_PER_CAPITA], years=(min_year, target_year))
     return outlook_latest(long, GDP_PER_CAPITA, min_year, target_year)
 
 
 def latest_outlook_as_of(spark: SparkSession, folder: str, min_year: int = 2018, target_year: int = 2022) -> DataFrame:
     """Latest value of every outlook subject per country as of a target year."""
-    return latest_subjects(outlook_long(Tables(spark, folder).economic_outlook), min_year, target_year)
+    long = outlook_long(Tables(spark, folder).economic_outlook, years=(min_year, target_year))
+    return latest_subjects(long, min_year, target_year)
 
 
 def outlook_gdp_growth(spark: SparkSession, folder: str, start: int = 2022, end: int = 2027) -> DataFrame:
     """Percent change of GDP per country between two outlook years."""
     t = Tables(spark, folder)
-    return gdp_growth(outlook_long(t.economic_outlook), t.countries, start, end)
+    long = outlook_long(t.economic_outlook, subjects=[GDP], years=(min(start, end), max(start, end)))
+    return gdp_growth(long, t.countries, start, end)
 
 
 def outlook_bad_cells(spark: SparkSession, folder: str) -> DataFrame:
