@@ -1,17 +1,21 @@
 """The scheduled chart refresh: rebuild every published chart table in turn.
 
-Each chart is written as one CSV (with header) replacing the previous one of
-the same name; when all are written, one line with the finish time is
-appended to the run log.  Nothing is carried between runs, so a run that was
-stopped is simply started again and rewrites every output.
+Each run writes every chart as one CSV (with header) into a new folder
+``<out>/<chart>/run=<run id>``, then appends one line with the run id and
+finish time to ``<out>/run_log``.  That line is what makes the run's charts
+current: a run that was stopped has no line, so readers keep the previous
+run's charts until a rerun has written all of them again.  Nothing is
+deleted; old runs stay until an operator clears them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrastat.plans import access, adaptation, disasters, energy, forest, minerals, temperature
 from terrastat.runtime import job_folder
@@ -32,15 +36,34 @@ CHARTS: tuple[tuple[str, Job], ...] = (
     ("forest_area", forest.forest_area),
 )
 
+RUN_LOG_SCHEMA = "run_id string, finished_at timestamp_ntz, analyses int"
 
-def publish(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> int:
-    """Write one chart table and return its row count, read back from the
-    written files (the charts are country-level, so this is cheap)."""
-    path = f"{out_dir.rstrip('/')}/{name}"
+
+def chart_path(out_dir: str, name: str, run_id: str) -> str:
+    return f"{out_dir.rstrip('/')}/{name}/run={run_id}"
+
+
+def publish(spark: SparkSession, df: DataFrame, out_dir: str, name: str, run_id: str) -> int:
+    """Write one chart table for one run and return its row count, read back
+    from the written file (the charts are country-level, so this is cheap)."""
+    path = chart_path(out_dir, name, run_id)
     write_csv(df, path)
     return spark.read.option("header", True).csv(path).count()
 
 
+def run_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Finished runs: ``run_id, finished_at, analyses``."""
+    return spark.read.schema(RUN_LOG_SCHEMA).option("header", True).csv(f"{out_dir.rstrip('/')}/run_log")
+
+
+def current_chart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The chart as written by the latest finished run (read as text columns)."""
+    last = run_log(spark, out_dir).orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).first()
+    if last is None:
+        raise FileNotFoundError(f"no finished chart run under {out_dir}")
+    return spark.read.option("header", True).option("escape", '"').csv(chart_path(out_dir, name, last.run_id))
+
+
 def refresh_charts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the eight chart tables from the landed tables in ``folder``.
 
@@ -48,8 +71,9 @@ def refresh_charts(spark: SparkSession, folder: str, out_dir: str | None = None)
     ``out_dir`` (default: ``terrastat/charts`` under the shared folder).
     """
     out_dir = out_dir or job_folder(spark, "charts")
-    done = [(name, publish(spark, job(spark, folder), out_dir, name)) for name, job in CHARTS]
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    done = [(name, publish(spark, job(spark, folder), out_dir, name, run_id)) for name, job in CHARTS]
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    log = spark.createDataFrame([(finished, len(done))], "finished_at timestamp_ntz, analyses int")
-    log.coalesce(1).write.mode("append").option("header", True).csv(f"{out_dir.rstrip('/')}/_run_log")
+    line = spark.createDataFrame([(run_id, finished, len(done))], RUN_LOG_SCHEMA)
+    line.coalesce(1).write.mode("append").option("header", True).csv(f"{out_dir.rstrip('/')}/run_log")
     return spark.createDataFrame(done, "analysis string, output_rows bigint")

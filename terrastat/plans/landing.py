@@ -1,8 +1,9 @@
 """Landing jobs that persist clean tables and quarantine bad rows.
 
-Each writer replaces its outputs as a whole, so a rerun (or a restart after
-a stop) leaves the same tables.  The current indicator table is versioned:
-an upsert writes a new version from the previous one and the new pulls.
+Outputs go to new folders given by the caller; a rerun writes the same
+tables again.  The current indicator table is versioned: an upsert writes a
+new version from the previous one and the new pulls, and a stopped upsert
+leaves the previous version current.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from terrastat.plans.outlook import bad_cells
 from terrastat.sources.catalog import Tables
 from terrastat.sources.sinks import write_table
 from terrastat.streaming.indicator_snapshot import SNAPSHOT_SCHEMA, merge_batch
-from terrastat.streaming.versions import committed_versions, read_latest, version_path
+from terrastat.streaming.versions import committed_versions, read_latest, write_version
 
 
 def write_current_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Build the current indicator table from every landed pull and write it
-    as the first version of ``table`` (or replace version 0)."""
-    write_table(current_snapshot(Tables(spark, folder).indicator_observations), version_path(table, 0))
+    as the next version of ``table``."""
+    versions = committed_versions(spark, table)
+    nxt = (versions[-1] + 1) if versions else 0
+    write_version(spark, current_snapshot(Tables(spark, folder).indicator_observations), table, nxt)
     return read_latest(spark, table, SNAPSHOT_SCHEMA)
 
 
@@ -32,7 +35,7 @@ def upsert_current_table(spark: SparkSession, table: str, pulls: DataFrame) -> D
     versions = committed_versions(spark, table)
     previous = read_latest(spark, table, SNAPSHOT_SCHEMA)
     nxt = (versions[-1] + 1) if versions else 0
-    write_table(merge_batch(previous, pulls), version_path(table, nxt))
+    write_version(spark, merge_batch(previous, pulls), table, nxt)
     return read_latest(spark, table, SNAPSHOT_SCHEMA)
 
 

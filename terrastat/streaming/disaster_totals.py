@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.streaming.versions import read_latest, version_path
+from terrastat.streaming.versions import read_latest, write_version
 
 RECORD_SCHEMA = (
     "dis_no string, year int, disaster_group string, disaster_subgroup string, disaster_type string, "
@@ -52,7 +52,7 @@ def run_totals_stream(
     totals = running_totals(reader.parquet(source))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(table, batch_id))
+        write_version(batch.sparkSession, batch, table, batch_id)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(save).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,39 +1,67 @@
-"""Versioned output folders written by ``foreachBatch``.
+"""Versioned tables: every write is a new folder, nothing is deleted.
 
-A micro-batch writes ``<table>/v=<batch id>``.  Spark's output committer
-moves files into that folder only when the write commits, so a version with
-data files is complete, and replaying a batch overwrites exactly its own
-version.  Readers take the greatest committed version.  Old versions stay
-until an operator clears them.
+A version is written as ``<table>/v=<number>/a=<attempt id>``; once that
+write has committed, a one-row marker ``<table>/_commits/v=<number>/a=<attempt
+id>`` is written.  Readers take the greatest version with a marker, and any
+marked attempt of it (a replayed micro-batch writes a new attempt with the
+same content, so attempts of one version are interchangeable).  A write that
+was stopped leaves an unmarked attempt that no reader sees.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION = re.compile(r"/v=([0-9]{12})/")
+from terrastat.sources.sinks import write_table
 
+MARKER = re.compile(r"/_commits/v=([0-9]{12})/a=([0-9a-f]{32})/")
 
-def version_path(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/v={batch_id:012d}"
 
+def _marker_root(table: str) -> str:
+    return f"{table.rstrip('/')}/_commits"
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids with committed data under ``table``, ascending."""
+
+def attempt_path(table: str, version: int, attempt: str) -> str:
+    return f"{table.rstrip('/')}/v={version:012d}/a={attempt}"
+
+
+def committed(spark: SparkSession, table: str) -> dict[int, str]:
+    """``{version: attempt}`` of every committed version of ``table``."""
     try:
-        files = spark.read.parquet(table).inputFiles()
+        files = spark.read.parquet(_marker_root(table)).inputFiles()
     except AnalysisException:
-        return []
-    return sorted({int(m.group(1)) for f in files if (m := VERSION.search(f))})
+        return {}
+    out: dict[int, str] = {}
+    for f in files:
+        m = MARKER.search(f)
+        if m:
+            out.setdefault(int(m.group(1)), m.group(2))
+    return out
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    return sorted(committed(spark, table))
+
+
+def write_version(spark: SparkSession, df: DataFrame, table: str, version: int) -> str:
+    """Write ``df`` as a new attempt of ``version`` and mark it committed."""
+    attempt = uuid.uuid4().hex
+    path = attempt_path(table, version, attempt)
+    write_table(df, path)
+    marker = spark.createDataFrame([(version, attempt)], "version long, attempt string")
+    write_table(marker.coalesce(1), f"{_marker_root(table)}/v={version:012d}/a={attempt}")
+    return path
 
 
-def _read(spark: SparkSession, table: str, batch_id: int | None, schema: str) -> DataFrame:
-    if batch_id is None:
+def _read(spark: SparkSession, table: str, version: int | None, schema: str) -> DataFrame:
+    if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table, batch_id))
+    attempt = committed(spark, table)[version]
+    return spark.read.schema(schema).parquet(attempt_path(table, version, attempt))
 
 
 def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -42,8 +70,8 @@ def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return _read(spark, table, versions[-1] if versions else None, schema)
 
 
-def read_before(spark: SparkSession, table: str, batch_id: int, schema: str) -> DataFrame:
-    """The newest committed version older than ``batch_id`` (the state a
+def read_before(spark: SparkSession, table: str, version: int, schema: str) -> DataFrame:
+    """The newest committed version older than ``version`` (the state a
     replayed batch starts from), or an empty table."""
-    older = [v for v in committed_versions(spark, table) if v < batch_id]
+    older = [v for v in committed_versions(spark, table) if v < version]
     return _read(spark, table, older[-1] if older else None, schema)

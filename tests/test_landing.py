@@ -53,13 +53,26 @@ def test_records_and_quarantine_written(spark, data_root, scratch):
 
 def test_published_chart_keeps_its_order(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.01")
-    charts.publish(spark, energy.renewables_share(spark, folder), scratch, "renewables_share")
-    part = [f for f in os.listdir(os.path.join(scratch, "renewables_share")) if f.endswith(".csv")]
+    charts.publish(spark, energy.renewables_share(spark, folder), scratch, "renewables_share", "r1")
+    out = charts.chart_path(scratch, "renewables_share", "r1")
+    part = [f for f in os.listdir(out) if f.endswith(".csv")]
     assert len(part) == 1
     import csv
 
-    with open(os.path.join(scratch, "renewables_share", part[0])) as fh:
+    with open(os.path.join(out, part[0])) as fh:
         shares = [r["share_renewables"] for r in csv.DictReader(fh)]
     vals = [float(s) for s in shares if s != ""]
     assert vals == sorted(vals, reverse=True)
     assert all(s == "" for s in shares[len(vals):])
+
+
+def test_refresh_keeps_previous_charts_until_a_run_finishes(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    first = {r.analysis: r.output_rows for r in charts.refresh_charts(spark, folder, scratch).collect()}
+    assert len(first) == 8 and first["temperature_change"] == 173
+    # A stopped run leaves a chart folder but no log line; the finished run stays current.
+    charts.publish(spark, energy.renewables_share(spark, folder).limit(1), scratch, "renewables_share", "stopped")
+    assert charts.current_chart(spark, scratch, "renewables_share").count() == first["renewables_share"]
+    again = {r.analysis: r.output_rows for r in charts.refresh_charts(spark, folder, scratch).collect()}
+    assert again == first
+    assert charts.run_log(spark, scratch).count() == 2

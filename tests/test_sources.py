@@ -140,5 +140,6 @@ def test_csv_writer_round_trip(spark, scratch):
     back = spark.read.option("header", True).option("escape", '"').csv(path)
     got = [(r.country, None if r.population is None else float(r.population)) for r in back.collect()]
     assert got == [("Aland, \"Rep.\"", 231402117.0), ("B", None)]
-    write_csv(df.where(F.col("country") == "B"), path)
-    assert spark.read.option("header", True).csv(path).count() == 1
+    with pytest.raises(Exception):
+        write_csv(df.where(F.col("country") == "B"), path)
+    assert spark.read.option("header", True).csv(path).count() == 2
