@@ -16,8 +16,8 @@ from terrastat.plans.indicators import classify_pull_rows, current_snapshot
 from terrastat.plans.outlook import bad_cells
 from terrastat.sources.catalog import Tables
 from terrastat.sources.sinks import write_table
-from terrastat.streaming.indicator_snapshot import SNAPSHOT_SCHEMA, merge_batch
-from terrastat.streaming.versions import committed_versions, read_latest, write_version
+from terrastat.streaming.indicator_snapshot import read_current, upsert
+from terrastat.streaming.versions import committed_versions, write_version
 
 
 def write_current_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -25,18 +25,18 @@ def write_current_table(spark: SparkSession, folder: str, table: str) -> DataFra
     as the next version of ``table``."""
     versions = committed_versions(spark, table)
     nxt = (versions[-1] + 1) if versions else 0
-    write_version(spark, current_snapshot(Tables(spark, folder).indicator_observations), table, nxt)
-    return read_latest(spark, table, SNAPSHOT_SCHEMA)
+    cur = current_snapshot(Tables(spark, folder).indicator_observations)
+    write_version(spark, cur, table, nxt, partition_by=["indicator"])
+    return read_current(spark, table)
 
 
 def upsert_current_table(spark: SparkSession, table: str, pulls: DataFrame) -> DataFrame:
     """Merge later pulls into the current table by key, newest pull winning,
     as the next version.  Upserting the same pulls again changes no row."""
     versions = committed_versions(spark, table)
-    previous = read_latest(spark, table, SNAPSHOT_SCHEMA)
     nxt = (versions[-1] + 1) if versions else 0
-    write_version(spark, merge_batch(previous, pulls), table, nxt)
-    return read_latest(spark, table, SNAPSHOT_SCHEMA)
+    upsert(spark, table, pulls, nxt)
+    return read_current(spark, table)
 
 
 def quarantine_pulls(obs: DataFrame, quarantine: str) -> DataFrame:

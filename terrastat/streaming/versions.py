@@ -47,11 +47,13 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(committed(spark, table))
 
 
-def write_version(spark: SparkSession, df: DataFrame, table: str, version: int) -> str:
+def write_version(
+    spark: SparkSession, df: DataFrame, table: str, version: int, partition_by: list[str] | None = None
+) -> str:
     """Write ``df`` as a new attempt of ``version`` and mark it committed."""
     attempt = uuid.uuid4().hex
     path = attempt_path(table, version, attempt)
-    write_table(df, path)
+    write_table(df, path, partition_by)
     marker = spark.createDataFrame([(version, attempt)], "version long, attempt string")
     write_table(marker.coalesce(1), f"{_marker_root(table)}/v={version:012d}/a={attempt}")
     return path
