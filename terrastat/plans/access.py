@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.functions.numeric import round_half_even
@@ -87,6 +87,29 @@ def profile_table(
     )
 
 
+def access_by_income(obs: DataFrame, countries: DataFrame, income: DataFrame) -> DataFrame:
+    """Population-weighted electricity and clean-cooking access per income
+    group, over countries with a latest population; a share counts only
+    where the country has that series."""
+    series = {"population": POPULATION, "electricity": ELECTRICITY, "cooking": COOKING}
+    wide = keep_countries(latest_wide(current_values(obs, list(series.values())), series), countries)
+    wide = wide.where(F.col("population").isNotNull())
+    inc = income_levels(income).groupBy("iso_code").agg(F.max("income_level").alias("income_level"))
+    rows = wide.join(inc, "iso_code", "left").withColumn("income_level", F.coalesce("income_level", F.lit("Unclassified")))
+
+    def weighted(share: str) -> Column:
+        num = F.sum(F.col(share) * F.col("population"))
+        den = F.sum(F.when(F.col(share).isNotNull(), F.col("population")))
+        return F.try_divide(num, den)
+
+    return rows.groupBy("income_level").agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.sum("population").alias("population"),
+        weighted("electricity").alias("electricity"),
+        weighted("cooking").alias("cooking"),
+    )
+
+
 # -------------------------------------------------------------------- jobs
 
 
@@ -107,6 +130,12 @@ def electricity_cooking_parity(spark: SparkSession, folder: str, min_year: int =
     return access_table(t.indicator_observations, t.countries, gdppc, round_cooking=False)
 
 
+def access_by_income_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Population-weighted electricity and clean-cooking access per income group."""
+    t = Tables(spark, folder)
+    return access_by_income(t.indicator_observations, t.countries, t.income_classes)
+
+
 def country_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One snapshot row per country joining its latest indicators, GDP, income and debt risk."""
     t = Tables(spark, folder)
@@ -137,3 +166,19 @@ LEFT JOIN gdp g ON g.iso_code = w.iso_code LEFT JOIN population p ON p.iso_code
 
 ELECTRICITY_COOKING_SQL = _access_sql(OUTLOOK_LONG_SQL, True)
 ELECTRICITY_COOKING_PARITY_SQL = _access_sql(OUTLOOK_LONG_PARITY_SQL, False)
+
+ACCESS_BY_INCOME_GROUP_SQL = POPULATION_SQL + """,
+w AS (SELECT iso_code,
+        max(CASE WHEN indicator = 'SP.POP.TOTL' THEN value END) AS population,
+        max(CASE WHEN indicator = 'EG.ELC.ACCS.ZS' THEN value END) AS electricity,
+        max(CASE WHEN indicator = 'EG.CFT.ACCS.ZS' THEN value END) AS cooking
+      FROM latest WHERE iso_code IN (SELECT iso3 FROM countries) GROUP BY iso_code),
+inc AS (SELECT code AS iso_code, max(income_group) AS income_level FROM income_classes
+        WHERE code IS NOT NULL AND income_group IS NOT NULL GROUP BY code),
+r AS (SELECT coalesce(inc.income_level, 'Unclassified') AS income_level, w.* FROM w LEFT JOIN inc USING (iso_code)
+      WHERE w.population IS NOT NULL)
+SELECT income_level, count(*)::BIGINT AS countries, sum(population) AS population,
+  sum(electricity * population) / nullif(sum(CASE WHEN electricity IS NOT NULL THEN population END), 0) AS electricity,
+  sum(cooking * population) / nullif(sum(CASE WHEN cooking IS NOT NULL THEN population END), 0) AS cooking
+FROM r GROUP BY income_level
+"""

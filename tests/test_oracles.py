@@ -59,6 +59,8 @@ CASES = [
     (minerals.prepare_minerals, minerals.PREPARE_MINERALS_SQL),
     (minerals.mineral_top_producers_share, minerals.MINERAL_TOP_PRODUCERS_SHARE_SQL),
     (names.prepare_income_levels, names.PREPARE_INCOME_LEVELS_SQL),
+    (access.access_by_income_group, access.ACCESS_BY_INCOME_GROUP_SQL),
+    (adaptation.adaptation_by_continent, adaptation.ADAPTATION_BY_CONTINENT_SQL),
 ]
 
 
