@@ -1,4 +1,7 @@
 import collections
+import os
+
+import pytest
 
 from pyspark.sql import Row
 
@@ -7,7 +10,9 @@ from terrastat.plans import minerals, names, population
 from tests.brute import NAME_SOURCES, resolver, table
 
 
-def test_resolution_matches_python_regex(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_resolution_matches_python_regex(spark, data_root, name):
+    sf001 = os.path.join(data_root, name)
     countries = table(sf001, "countries")
     resolve = resolver(countries)
     expected = set()
@@ -43,7 +48,9 @@ def test_shared_stems_resolve_apart(spark):
     }
 
 
-def test_unresolved_names_match_python(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_unresolved_names_match_python(spark, data_root, name):
+    sf001 = os.path.join(data_root, name)
     resolve = resolver(table(sf001, "countries"))
     expected = collections.Counter()
     for t, c in NAME_SOURCES:
@@ -54,7 +61,9 @@ def test_unresolved_names_match_python(spark, sf001):
     assert got == dict(expected)
 
 
-def test_debt_distress_matches_python(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_debt_distress_matches_python(spark, data_root, name):
+    sf001 = os.path.join(data_root, name)
     resolve = resolver(table(sf001, "countries"))
     grid = table(sf001, "debt_grid").sort_values("line_no")
     expected = {}
@@ -66,7 +75,9 @@ def test_debt_distress_matches_python(spark, sf001):
     assert got == expected
 
 
-def test_transition_minerals_match_python(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_transition_minerals_match_python(spark, data_root, name):
+    sf001 = os.path.join(data_root, name)
     countries = table(sf001, "countries")
     resolve = resolver(countries)
     cont = dict(zip(countries.iso3, countries.continent))
@@ -83,7 +94,9 @@ def test_transition_minerals_match_python(spark, sf001):
     assert got == expected
 
 
-def test_population_growth_top_matches_python(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_population_growth_top_matches_python(spark, data_root, name):
+    sf001 = os.path.join(data_root, name)
     countries = table(sf001, "countries")
     resolve = resolver(countries)
     pp = table(sf001, "population_prospects")
