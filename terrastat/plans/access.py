@@ -113,33 +113,37 @@ def access_by_income(obs: DataFrame, countries: DataFrame, income: DataFrame) ->
 # -------------------------------------------------------------------- jobs
 
 
-def electricity_cooking(spark: SparkSession, folder: str, min_year: int = 2018, target_year: int = 2022) -> DataFrame:
+def electricity_cooking(
+    spark: SparkSession, folder: str, min_year: int = 2018, target_year: int = 2022, current: str | None = None
+) -> DataFrame:
     """Latest electricity and clean-cooking access per country with GDP per person and population."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, current)
     long = outlook_long(t.economic_outlook, subjects=[GDP_PER_CAPITA], years=(min_year, target_year))
     gdppc = outlook_latest(long, GDP_PER_CAPITA, min_year, target_year)
-    return access_table(t.indicator_observations, t.countries, gdppc)
+    return access_table(t.current_source(), t.countries, gdppc)
 
 
-def electricity_cooking_parity(spark: SparkSession, folder: str, min_year: int = 2018, target_year: int = 2022) -> DataFrame:
+def electricity_cooking_parity(
+    spark: SparkSession, folder: str, min_year: int = 2018, target_year: int = 2022, current: str | None = None
+) -> DataFrame:
     """The access table as originally published: cooking unrounded and outlook
     numbers read with hyphens stripped."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, current)
     long = outlook_long(t.economic_outlook, strip_hyphens=True, subjects=[GDP_PER_CAPITA], years=(min_year, target_year))
     gdppc = outlook_latest(long, GDP_PER_CAPITA, min_year, target_year)
-    return access_table(t.indicator_observations, t.countries, gdppc, round_cooking=False)
+    return access_table(t.current_source(), t.countries, gdppc, round_cooking=False)
 
 
-def access_by_income_group(spark: SparkSession, folder: str) -> DataFrame:
+def access_by_income_group(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """Population-weighted electricity and clean-cooking access per income group."""
-    t = Tables(spark, folder)
-    return access_by_income(t.indicator_observations, t.countries, t.income_classes)
+    t = Tables(spark, folder, current)
+    return access_by_income(t.current_source(), t.countries, t.income_classes)
 
 
-def country_profile(spark: SparkSession, folder: str) -> DataFrame:
+def country_profile(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """One snapshot row per country joining its latest indicators, GDP, income and debt risk."""
-    t = Tables(spark, folder)
-    return profile_table(t.indicator_observations, t.countries, t.economic_outlook, t.income_classes, t.debt_grid)
+    t = Tables(spark, folder, current)
+    return profile_table(t.current_source(), t.countries, t.economic_outlook, t.income_classes, t.debt_grid)
 
 
 # ---------------------------------------- the same results in SQL (DuckDB), for tests

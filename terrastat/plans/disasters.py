@@ -207,14 +207,19 @@ def land_records(records: DataFrame, countries: DataFrame) -> tuple[DataFrame, D
 
 
 def _population(t: Tables) -> DataFrame:
-    return population_by_code(t.indicator_observations)
+    return population_by_code(t.current_source())
 
 
 def climate_events(
-    spark: SparkSession, folder: str, start_year: int = 2020, continent: str = "Africa", threshold: float = 1.0
+    spark: SparkSession,
+    folder: str,
+    start_year: int = 2020,
+    continent: str = "Africa",
+    threshold: float = 1.0,
+    current: str | None = None,
 ) -> DataFrame:
     """African countries where droughts or floods affected at least 1 % of people."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, current)
     return climate_events_table(
         t.disaster_records, t.countries, _population(t), start_year, continent=continent, threshold=threshold
     )
@@ -230,9 +235,11 @@ def disaster_subtotals(spark: SparkSession, folder: str, start_year: int = 2000)
     return subtotals(Tables(spark, folder).disaster_records, start_year)
 
 
-def disaster_affected_share_world(spark: SparkSession, folder: str, start_year: int = 2000) -> DataFrame:
+def disaster_affected_share_world(
+    spark: SparkSession, folder: str, start_year: int = 2000, current: str | None = None
+) -> DataFrame:
     """Affected people per type and in total as a percent of population, all countries."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, current)
     return affected_share_world(t.disaster_records, t.countries, _population(t), start_year)
 
 

@@ -64,16 +64,16 @@ def cover_change(obs: DataFrame, countries: DataFrame) -> DataFrame:
 # -------------------------------------------------------------------- jobs
 
 
-def forest_area(spark: SparkSession, folder: str) -> DataFrame:
+def forest_area(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """Latest forest share with its map shape for every African country with a shape."""
-    t = Tables(spark, folder)
-    return forest_map(t.geometries, t.indicator_observations, t.countries)
+    t = Tables(spark, folder, current)
+    return forest_map(t.geometries, t.current_source(), t.countries)
 
 
-def forest_cover_change(spark: SparkSession, folder: str) -> DataFrame:
+def forest_cover_change(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """Change in forest share per country between its first and latest year."""
-    t = Tables(spark, folder)
-    return cover_change(t.indicator_observations, t.countries)
+    t = Tables(spark, folder, current)
+    return cover_change(t.current_source(), t.countries)
 
 
 def load_geometries(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ from terrastat.operators.latest import latest_row, newest_per_key
 from terrastat.operators.lookup import bounded_broadcast, country_attribute, keep_countries
 from terrastat.operators.ranking import rank_rows, top_k
 from terrastat.sources.catalog import Tables
+from terrastat.sources.current_table import SNAPSHOT_COLUMNS, is_current
 
 POPULATION = "SP.POP.TOTL"
 FOREST = "AG.LND.FRST.ZS"
@@ -31,7 +32,6 @@ ELECTRICITY = "EG.ELC.ACCS.ZS"
 COOKING = "EG.CFT.ACCS.ZS"
 
 KEY = ["iso_code", "indicator", "year"]
-SNAPSHOT_COLUMNS = ["iso_code", "indicator", "year", "country_name", "value", "retrieved_at", "pull_id"]
 
 
 # ---------------------------------------------------------------- builders
@@ -45,6 +45,8 @@ def current_snapshot(obs: DataFrame, series: Sequence[str] | None = None) -> Dat
     """
     if series is not None:
         obs = obs.where(F.col("indicator").isin(list(series)))
+    if is_current(obs):
+        return obs.select(*SNAPSHOT_COLUMNS)
     cur = newest_per_key(obs, KEY, ["retrieved_at", "pull_id"], ["country_name", "value"])
     return cur.select(*SNAPSHOT_COLUMNS)
 
@@ -55,6 +57,8 @@ def current_values(obs: DataFrame, series: Sequence[str] | None = None) -> DataF
     buffer small; most jobs need only values."""
     if series is not None:
         obs = obs.where(F.col("indicator").isin(list(series)))
+    if is_current(obs):
+        return obs.select(*KEY, "value", "retrieved_at", "pull_id")
     cur = newest_per_key(obs, KEY, ["retrieved_at", "pull_id"], ["value"])
     return cur.select(*KEY, "value", "retrieved_at", "pull_id")
 
@@ -312,34 +316,36 @@ def access_gap(latest: DataFrame, pop: DataFrame, countries: DataFrame) -> DataF
 
 
 # -------------------------------------------------------------------- jobs
+#
+# Jobs that need only current values take ``current``: the path of a
+# persisted current table to read instead of reducing every landed pull.
 
 
-def current_indicator_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def current_indicator_snapshot(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """The current indicator table: newest pull per (entity, series, year)."""
-    return current_snapshot(Tables(spark, folder).indicator_observations)
+    return current_snapshot(Tables(spark, folder, current).current_source())
 
 
-def prepare_population(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_population(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """Latest population per entity from current SP.POP.TOTL values."""
-    return population_latest(Tables(spark, folder).indicator_observations)
+    return population_latest(Tables(spark, folder, current).current_source())
 
 
-def latest_indicator_values(spark: SparkSession, folder: str) -> DataFrame:
+def latest_indicator_values(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """Latest non-null current value of every series per entity."""
-    return latest_values(current_values(Tables(spark, folder).indicator_observations))
+    return latest_values(current_values(Tables(spark, folder, current).current_source()))
 
 
-def indicator_per_capita(spark: SparkSession, folder: str) -> DataFrame:
+def indicator_per_capita(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """Series counted in persons or money, per person of the entity's latest population."""
-    obs = Tables(spark, folder).indicator_observations
-    pop = population_by_code(obs)
-    return per_capita_values(current_values(obs), pop)
+    src = Tables(spark, folder, current).current_source()
+    return per_capita_values(current_values(src), population_by_code(src))
 
 
-def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def indicator_coverage(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """Per series: how many countries have current data, over which years."""
-    t = Tables(spark, folder)
-    return coverage(t.indicator_observations, current_values(t.indicator_observations), t.countries)
+    t = Tables(spark, folder, current)
+    return coverage(t.indicator_observations, current_values(t.current_source()), t.countries)
 
 
 def indicator_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,29 +363,29 @@ def validate_indicator_pulls(spark: SparkSession, folder: str) -> DataFrame:
     return invalid_pull_rows(Tables(spark, folder).indicator_observations)
 
 
-def fill_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def fill_series_gaps(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """Every current series completed by straight-line interpolation."""
-    return fill_gaps(current_values(Tables(spark, folder).indicator_observations))
+    return fill_gaps(current_values(Tables(spark, folder, current).current_source()))
 
 
-def indicator_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
+def indicator_trend_slope(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """Least-squares yearly trend of each series per country since 2000."""
-    t = Tables(spark, folder)
-    return trend_slopes(current_values(t.indicator_observations), t.countries)
+    t = Tables(spark, folder, current)
+    return trend_slopes(current_values(t.current_source()), t.countries)
 
 
-def rank_by_indicator(spark: SparkSession, folder: str) -> DataFrame:
+def rank_by_indicator(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """Global ranking of countries by their latest value of each series."""
-    t = Tables(spark, folder)
-    return ranked_latest(latest_values(current_values(t.indicator_observations)), t.countries)
+    t = Tables(spark, folder, current)
+    return ranked_latest(latest_values(current_values(t.current_source())), t.countries)
 
 
 def top_countries_by_indicator(
-    spark: SparkSession, folder: str, indicator: str = POPULATION, k: int = 20
+    spark: SparkSession, folder: str, indicator: str = POPULATION, k: int = 20, current: str | None = None
 ) -> DataFrame:
     """The k countries with the largest latest value of one series."""
-    t = Tables(spark, folder)
-    latest = latest_values(current_values(t.indicator_observations, [indicator]))
+    t = Tables(spark, folder, current)
+    latest = latest_values(current_values(t.current_source(), [indicator]))
     return top_countries(latest, t.countries, indicator, k)
 
 
@@ -388,19 +394,18 @@ def approx_distinct_entities_per_series(spark: SparkSession, folder: str) -> Dat
     return distinct_entities_estimate(Tables(spark, folder).indicator_observations)
 
 
-def approx_indicator_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_indicator_quantiles(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile of countries' latest values per series."""
-    t = Tables(spark, folder)
-    return quantiles_estimate(latest_values(current_values(t.indicator_observations)), t.countries)
+    t = Tables(spark, folder, current)
+    return quantiles_estimate(latest_values(current_values(t.current_source())), t.countries)
 
 
-def electricity_access_gap(spark: SparkSession, folder: str) -> DataFrame:
+def electricity_access_gap(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
     """People without electricity per country and continent."""
-    t = Tables(spark, folder)
-    obs = t.indicator_observations
-    latest = latest_values(current_values(obs, [ELECTRICITY]))
-    pop = population_by_code(obs)
-    return access_gap(latest, pop, t.countries)
+    t = Tables(spark, folder, current)
+    src = t.current_source()
+    latest = latest_values(current_values(src, [ELECTRICITY]))
+    return access_gap(latest, population_by_code(src), t.countries)
 
 
 # ---------------------------------------- the same results in SQL (DuckDB), for tests

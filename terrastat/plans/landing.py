@@ -16,8 +16,9 @@ from terrastat.plans.indicators import classify_pull_rows, current_snapshot
 from terrastat.plans.outlook import bad_cells
 from terrastat.sources.catalog import Tables
 from terrastat.sources.sinks import write_table
-from terrastat.streaming.indicator_snapshot import read_current, upsert
-from terrastat.streaming.versions import committed_versions, write_version
+from terrastat.sources.current_table import read_current
+from terrastat.streaming.indicator_snapshot import upsert
+from terrastat.sources.versions import committed_versions, write_version
 
 
 def write_current_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

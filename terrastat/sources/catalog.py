@@ -38,15 +38,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Tables:
     """Lazy accessor: ``Tables(spark, folder).countries`` reads on first use and
     hands out the same DataFrame afterwards, so one job reads each table once
-    and joins can reuse it."""
+    and joins can reuse it.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``current`` optionally names a persisted current indicator table (see
+    :mod:`terrastat.sources.current_table`); jobs that need only current
+    values then read it instead of reducing every landed pull again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, current: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.current = current
         self._cache: dict[str, DataFrame] = {}
 
+    def current_source(self) -> DataFrame:
+        """The persisted current table when one was given, else the landed pulls."""
+        if self.current is None:
+            return self.indicator_observations
+        if "_current" not in self._cache:
+            from terrastat.sources.current_table import read_current
+
+            self._cache["_current"] = read_current(self.spark, self.current)
+        return self._cache["_current"]
+
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "folder"):
+        if name.startswith("_") or name in ("spark", "folder", "current"):
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)

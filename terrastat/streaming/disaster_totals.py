@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.streaming.versions import read_latest, write_version
+from terrastat.sources.versions import read_latest, write_version
 
 RECORD_SCHEMA = (
     "dis_no string, year int, disaster_group string, disaster_subgroup string, disaster_type string, "

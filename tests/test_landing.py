@@ -1,4 +1,6 @@
+import contextlib
 import datetime as dt
+import io
 import os
 
 from pyspark.sql import functions as F
@@ -76,3 +78,23 @@ def test_refresh_keeps_previous_charts_until_a_run_finishes(spark, data_root, sc
     again = {r.analysis: r.output_rows for r in charts.refresh_charts(spark, folder, scratch).collect()}
     assert again == first
     assert charts.run_log(spark, scratch).count() == 2
+
+
+def test_jobs_read_a_persisted_current_table(spark, data_root, scratch):
+    from terrastat.plans import access, disasters, forest, indicators
+    from terrastat.sources.current_table import is_current, read_current
+
+    folder = os.path.join(data_root, "sf0.1")
+    table = os.path.join(scratch, "current")
+    write_current_table(spark, folder, table)
+    assert is_current(read_current(spark, table))
+    assert read_current(spark, table, series=["SP.POP.TOTL"]).select("indicator").distinct().count() == 1
+    for job in (indicators.latest_indicator_values, indicators.prepare_population, indicators.rank_by_indicator,
+                access.electricity_cooking, forest.forest_area, disasters.climate_events):
+        raw = sorted(tuple(r) for r in job(spark, folder).collect())
+        persisted = sorted(tuple(r) for r in job(spark, folder, current=table).collect())
+        assert raw == persisted, job.__name__
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        indicators.latest_indicator_values(spark, folder, current=table).explain()
+    assert "indicator_observations" not in plan.getvalue()
