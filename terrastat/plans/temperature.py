@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.sources.catalog import Tables
@@ -15,13 +15,29 @@ def temperature_table(series: DataFrame) -> DataFrame:
 
 def rolling_mean(series: DataFrame, years: int = 10) -> DataFrame:
     """Trailing mean over the ``years`` years up to each year that are present;
-    null when fewer than ``years`` of them are present.  The series has one
-    row per year, so the single ordered window holds at most a few hundred rows."""
-    w = Window.orderBy("year").rangeBetween(-(years - 1), 0)
-    mean = F.avg("hadcrut5_degc").over(w)
-    n = F.count("hadcrut5_degc").over(w)
-    return series.select(
-        "year", F.col("hadcrut5_degc").alias("temp_change"), F.when(n >= years, mean).alias("mean_10y")
+    null when fewer than ``years`` of them are present.
+
+    Each year's sum and count are combined map-side, then handed to the
+    ``years`` years whose window holds it and summed again per year, so no
+    task sees more than one year's share of the series.  Rows without a year
+    form their own window, as they do in an ordered range frame.
+    """
+    per_year = series.groupBy("year").agg(
+        F.sum("hadcrut5_degc").alias("_s"), F.count("hadcrut5_degc").alias("_n")
+    )
+    reach = F.when(F.col("year").isNull(), F.array(F.lit(None).cast(series.schema["year"].dataType))).otherwise(
+        F.sequence(F.col("year"), F.col("year") + F.lit(years - 1))
+    )
+    windows = (
+        per_year.select(F.explode(reach).alias("_y"), "_s", "_n")
+        .groupBy("_y")
+        .agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
+    )
+    joined = series.join(windows, series["year"].eqNullSafe(windows["_y"]), "left")
+    return joined.select(
+        "year",
+        F.col("hadcrut5_degc").alias("temp_change"),
+        F.when(F.col("_n") >= years, F.col("_s") / F.col("_n")).alias("mean_10y"),
     )
 
 

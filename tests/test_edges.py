@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+import duckdb
+from pyspark.sql import types as T
 
 from terrastat.operators.lookup import add_debt_distress, filter_countries
 from terrastat.plans.access import access_table
 from terrastat.plans.outlook import outlook_latest
 from terrastat.plans.population import growth_table
+from terrastat.plans.temperature import TEMPERATURE_ROLLING_MEAN_SQL, rolling_mean
+from tests.oracle import assert_same
 
 OBS = "pull_id long, retrieved_at timestamp_ntz, indicator string, iso_code string, country_name string, year int, value double"
 
@@ -56,3 +60,13 @@ def test_cooking_rounding_modes(spark):
         ("AAA", 8.46, 50.12, 1234.57, 1.23)
     ]
     assert raw[0].cooking == 8.456 and raw[0].population == 1234567.0
+
+
+def test_rolling_mean_with_gaps_repeats_and_null_years(spark):
+    schema = T.StructType([T.StructField("year", T.LongType()), T.StructField("hadcrut5_degc", T.DoubleType())])
+    rows = [(y, y / 100.0) for y in range(1850, 1880) if y % 7]
+    rows += [(1862, 0.5), (1862, None), (1875, None), (None, 1.0), (None, 2.0), (None, None)]
+    series = spark.createDataFrame(rows, schema)
+    con = duckdb.connect()
+    con.register("temperature_series", series.toPandas())
+    assert_same(rolling_mean(series), con, TEMPERATURE_ROLLING_MEAN_SQL)
