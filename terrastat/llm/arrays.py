@@ -7,7 +7,7 @@ words runs one word at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,22 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
     return out
 
 
+def portions(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = 12 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that column ``text`` holds about ``size`` bytes in
+    each, which bounds the arrays built from it; a longer text stays whole."""
+    for batch in batches:
+        column = batch.column(text)
+        # Words that are already apart take about 8 bytes each.
+        sizes = pc.multiply(pc.list_value_length(column), 8) if pa.types.is_list(column.type) else pc.binary_length(column)
+        ends = np.cumsum(np.asarray(pc.fill_null(sizes, 0), dtype=np.int64))
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Every text cut at ASCII white space, and the offsets of each text's
     chunks.  White space at the ends of a text gives an empty chunk there."""
@@ -45,7 +61,7 @@ class ChunkCodes:
     memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
         self.encode, self.limit = encode, limit
         self._empty()
 

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrastat.llm.arrays import portions
 from terrastat.llm.word_tokens import default_tokenizer, encode_texts, with_end
 from terrastat.sources.catalog import read_table
 
@@ -73,7 +74,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUEN
     sequence are cut, into whole sequences and a rest."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             ids, bounds = with_end(*encode_texts(batch.column(1), tokenizer), end_id)
             sizes = np.diff(bounds)
             counts = -(-sizes // sequence_tokens)

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrastat.llm.arrays import portions
 from terrastat.llm.binary_files import read_files, write_files
 from terrastat.llm.word_tokens import default_tokenizer, encode_texts, with_end
 from terrastat.runtime import new_run_folder
@@ -123,7 +124,7 @@ def write_token_files(
             content = pack_tokens(ids, np.cumsum(lengths), doc_ids, known)
             return pa.RecordBatch.from_pydict({"number": [number], "size": [len(ids)], "content": pa.array([content], pa.binary())})
 
-        for batch in batches:
+        for batch in portions(batches):
             doc_ids = batch.column(0)
             ids, bounds = with_end(*encode_texts(batch.column(1), tokenizer), end_id)
             known = np.asarray(doc_ids.is_valid())
