@@ -26,7 +26,7 @@ from terrastat.sources.catalog import read_table
 #: How the tokenizer splits a text; merges never cross these parts.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 NEVER = float("inf")
-PAIRS_KEPT = 2_000_000
+PAIRS_KEPT = 300_000
 
 
 def default_ranks() -> str:
@@ -155,7 +155,7 @@ class Prefixes:
 
 
 @lru_cache(maxsize=2)
-def _coder(path: str) -> tuple[ByteBpe, ChunkCodes]:
+def _codes(path: str) -> ChunkCodes:
     import regex
 
     bpe, split = ByteBpe.from_file(path), regex.compile(SPLIT)
@@ -165,7 +165,7 @@ def _coder(path: str) -> tuple[ByteBpe, ChunkCodes]:
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum())), lengths
 
-    return bpe, ChunkCodes(encode)
+    return ChunkCodes(encode, limit=250_000)
 
 
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
@@ -176,7 +176,7 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, codes = _coder(ranks)
+        codes = _codes(ranks)
         for batch in portions(batches):
             words = batch.column(1)
             bounds = np.asarray(words.offsets, dtype=np.int64)
@@ -195,8 +195,8 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` bytes of encoded documents; null ids give no bytes."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, _ = _coder(ranks)
-        tokens = pa.array([bpe.bytes_of.get(i, b"") for i in range(max(bpe.bytes_of) + 1)], pa.large_binary())
+        bytes_of = ByteBpe.from_file(ranks).bytes_of
+        tokens = pa.array([bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)], pa.large_binary())
         for batch in portions(batches):
             ids = batch.column(1)
             bounds = np.asarray(ids.offsets, dtype=np.int64)

@@ -32,8 +32,10 @@ THRESHOLD = 0.7
 RATES = (4.0, 0.1, 0.5)
 #: An n-gram in a smaller share of the passages than this is rare.
 RARE = 0.02
+#: Passages of the first round.
+FIRST_PASSAGES = 6_000
 #: Bounds of the training sample: labelled texts of each class, and characters of one text.
-SAMPLE_PER_CLASS, SAMPLE_CHARS = 2_000, 20_000
+SAMPLE_PER_CLASS, SAMPLE_CHARS = 1_500, 20_000
 
 
 def word_grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -138,8 +140,10 @@ def fit(texts: pa.Array, toxic: np.ndarray, dimensions: int = 4, rounds: int = 8
         each = (cumulated[first[1:]] - cumulated[first[:-1]]) / np.maximum(grams, 1)
         level = np.add.reduceat(each[indices] * new, starts)
         order = np.lexsort((level, docs))
-        # The last, so greatest, of each document; at first, when nothing is known, all.
-        worst = order[np.flatnonzero(np.diff(docs[order], append=-1))] if turn else np.arange(len(starts))
+        # The last, so greatest, of each document; at first, when nothing is known, any.
+        worst = order[np.flatnonzero(np.diff(docs[order], append=-1))]
+        if turn == 0:
+            worst = np.sort(rng.permutation(len(starts))[: max(FIRST_PASSAGES, len(worst))])
         truth = np.eye(2)[toxic[docs[worst]]]
         weight = (truth / (2 * truth.sum(axis=0))).sum(axis=1, keepdims=True)
         at = spans(starts[worst], sizes[worst])
