@@ -141,16 +141,25 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS, sample
     return LikelihoodRatio(ratio.weights, min(low, (low + by_quality[0][1]) / 2) if 0 in by_quality else low)
 
 
+def _judged(docs: DataFrame, ratio: LikelihoodRatio) -> DataFrame:
+    counted = count_rules(docs).withColumn("ratio", ratio.mean(F.col("text")))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= ratio.threshold))
+
+
 def judge_quality(docs: DataFrame, ratio: LikelihoodRatio) -> DataFrame:
     """``doc_id``, the rule counts, ``ratio``, ``base_failed`` and ``kept`` of every row.
 
     Null and empty texts have no words and fail the rules.  Repeated rows are
     judged alike; other columns are not read.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counted = count_rules(rows).withColumn("ratio", ratio.mean(F.col("text"))).drop("text")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return counted.select("*", failed.alias("base_failed"), (~failed & (F.col("ratio") >= ratio.threshold)).alias("kept"))
+    return _judged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ratio).drop("text")
+
+
+def keep_good(docs: DataFrame, ratio: LikelihoodRatio) -> DataFrame:
+    """The rows of ``docs`` that are kept, with all columns."""
+    whole = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return _judged(whole, ratio).where("kept").select("row.*")
 
 
 def documents_quality(spark: SparkSession, folder: str) -> DataFrame:

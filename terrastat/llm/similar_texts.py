@@ -250,6 +250,15 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     return found.select("node", "doc_id").join(texts.join(classes, "root").select("node", "class_id", "n_links"), "node").select("doc_id", "class_id", "n_links")
 
 
+def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """``docs`` with one row of each class of similar texts, that with the
+    smallest id, and all columns.  Rows without an id can't be told apart and
+    all stay."""
+    kept = similar_texts(docs, similarity, recall).where("doc_id = class_id").select("doc_id").distinct()
+    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return one.unionByName(docs.where("doc_id IS NULL"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of similar texts of every document."""
     return similar_texts(read_table(spark, folder, "documents"))

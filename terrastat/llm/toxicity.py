@@ -228,6 +228,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return rows.mapInArrow(scored, "doc_id long, score double")
 
 
+def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all columns."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, text=text):
+            yield batch.filter(pa.array(model.scores(batch.column(text)) < threshold))
+
+    text = docs.columns.index("text")
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def documents_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, by a model that never saw the labels of a
     fixed third of them (``held_out``)."""
