@@ -124,7 +124,7 @@ def resolve_names(names: DataFrame, countries: DataFrame, name_col: str = "name"
         countries.select(
             F.col("iso3").alias("_iso"),
             F.col("name_short").alias("_short"),
-            F.concat(F.lit("(?i)"), F.col("name_regex")).alias("_rx"),
+            F.concat(F.lit("(?iu)"), F.col("name_regex")).alias("_rx"),
         )
     )
     matched = distinct.join(pats, F.regexp_like(F.col("name"), F.col("_rx")), "left")

@@ -129,7 +129,9 @@ def affected_share_world(records: DataFrame, countries: DataFrame, pop: DataFram
 
 def subtotals(records: DataFrame, start_year: int = 2000) -> DataFrame:
     """Per code and (trimmed) type, and a Total per code, for all types."""
-    rows = climate_records(records, start_year, types=None).withColumn("disaster_type", F.trim("disaster_type"))
+    rows = climate_records(records, start_year, types=None).withColumn(
+        "disaster_type", F.btrim(F.col("disaster_type"), F.lit(" \t\n\r\x0b\x0c"))
+    )
     return with_totals(rows)
 
 

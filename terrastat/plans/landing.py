@@ -18,25 +18,21 @@ from terrastat.sources.catalog import Tables
 from terrastat.sources.sinks import write_table
 from terrastat.sources.current_table import read_current
 from terrastat.streaming.indicator_snapshot import upsert
-from terrastat.sources.versions import committed_versions, write_version
+from terrastat.sources.versions import next_version, write_version
 
 
 def write_current_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Build the current indicator table from every landed pull and write it
     as the next version of ``table``."""
-    versions = committed_versions(spark, table)
-    nxt = (versions[-1] + 1) if versions else 0
     cur = current_snapshot(Tables(spark, folder).indicator_observations)
-    write_version(spark, cur, table, nxt, partition_by=["indicator"])
+    write_version(spark, cur, table, next_version(spark, table), partition_by=["indicator"])
     return read_current(spark, table)
 
 
 def upsert_current_table(spark: SparkSession, table: str, pulls: DataFrame) -> DataFrame:
     """Merge later pulls into the current table by key, newest pull winning,
     as the next version.  Upserting the same pulls again changes no row."""
-    versions = committed_versions(spark, table)
-    nxt = (versions[-1] + 1) if versions else 0
-    upsert(spark, table, pulls, nxt)
+    upsert(spark, table, pulls)
     return read_current(spark, table)
 
 

@@ -70,6 +70,23 @@ def read_zip_csv(
     return files.select("path", "content").mapInPandas(unpack, _schema(names))
 
 
+def member_columns(spark: SparkSession, path: str, members: Sequence[str], glob: str = "*.zip") -> list[str]:
+    """All column names in the headers of the given members, sorted."""
+    wanted = set(members)
+
+    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for content in pdf["content"]:
+                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
+                    for name in wanted.intersection(zf.namelist()):
+                        with zf.open(name) as member:
+                            found = next(csv.reader(io.TextIOWrapper(member, encoding="utf-8-sig", newline="")), [])
+                        yield pd.DataFrame({"name": [h.strip() for h in found]})
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
+    return sorted(r.name for r in files.select("content").mapInPandas(headers, "name string").distinct().collect())
+
+
 def found_members(rows: DataFrame) -> DataFrame:
     """Distinct ``archive, member`` pairs that were read."""
     return rows.select("archive", "member").distinct()

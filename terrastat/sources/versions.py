@@ -15,12 +15,16 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrastat.sources.sinks import write_table
 
 MARKER = re.compile(r"/_commits/v=([0-9]{12})/a=([0-9a-f]{32})/")
 
 
+MARKER_SCHEMA = "version long, attempt string, source string"
+
+
 def _marker_root(table: str) -> str:
     return f"{table.rstrip('/')}/_commits"
 
@@ -43,18 +47,37 @@ def committed(spark: SparkSession, table: str) -> dict[int, str]:
     return out
 
 
+def has_source(spark: SparkSession, table: str, source: str) -> bool:
+    """Whether a committed version was made from ``source``."""
+    if not committed(spark, table):
+        return False
+    return not spark.read.schema(MARKER_SCHEMA).parquet(_marker_root(table)).where(F.col("source") == source).isEmpty()
+
+
+def next_version(spark: SparkSession, table: str) -> int:
+    """The number after the newest committed version, 0 for a new table."""
+    versions = committed_versions(spark, table)
+    return versions[-1] + 1 if versions else 0
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(committed(spark, table))
 
 
 def write_version(
-    spark: SparkSession, df: DataFrame, table: str, version: int, partition_by: list[str] | None = None
+    spark: SparkSession,
+    df: DataFrame,
+    table: str,
+    version: int,
+    partition_by: list[str] | None = None,
+    source: str | None = None,
 ) -> str:
-    """Write ``df`` as a new attempt of ``version`` and mark it committed."""
+    """Write ``df`` as a new attempt of ``version`` and mark it committed.
+    The marker keeps ``source``, which names what the version was made from."""
     attempt = uuid.uuid4().hex
     path = attempt_path(table, version, attempt)
     write_table(df, path, partition_by)
-    marker = spark.createDataFrame([(version, attempt)], "version long, attempt string")
+    marker = spark.createDataFrame([(version, attempt, source)], MARKER_SCHEMA)
     write_table(marker.coalesce(1), f"{_marker_root(table)}/v={version:012d}/a={attempt}")
     return path
 

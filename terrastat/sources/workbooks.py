@@ -97,7 +97,7 @@ def workbook_reader(names: Sequence[str], sheets: Sequence[str] | None, skip_row
             else:
                 chosen = [s for s in sheets if s in parts]
             for sheet in chosen:
-                body = list(sheet_rows(zf.read(parts[sheet]), shared))[skip_rows:]
+                body = [(r, cells) for r, cells in sheet_rows(zf.read(parts[sheet]), shared) if r > skip_rows]
                 if not body:
                     continue
                 header = {v.strip(): k for k, v in body[0][1].items()}
@@ -118,8 +118,8 @@ def read_workbook_sheets(
 ) -> DataFrame:
     """Rows of the chosen sheets of every workbook under ``path``.
 
-    The first ``skip_rows`` rows of a sheet are banner lines; the next row
-    is the header, matched to ``columns`` by name (trimmed).  Returns
+    The first ``skip_rows`` rows of a sheet are banner lines, blank ones included; the next
+    row with cells is the header, matched to ``columns`` by name (trimmed).  Returns
     ``workbook, sheet, row_no`` (the sheet's own row number) and the columns
     as text.  ``sheets`` defaults to the first sheet of each workbook
     (:data:`ALL_SHEETS` reads all); a requested sheet that a workbook lacks

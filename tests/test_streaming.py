@@ -4,8 +4,10 @@ import datetime as dt
 import os
 
 from terrastat.plans.indicators import current_snapshot
+from terrastat.plans.landing import upsert_current_table, write_current_table
+from terrastat.sources.versions import has_source
 from terrastat.streaming.disaster_totals import RECORD_SCHEMA, run_totals_stream, totals_table
-from terrastat.streaming.indicator_snapshot import OBSERVATION_SCHEMA, current_table, run_snapshot_stream
+from terrastat.streaming.indicator_snapshot import OBSERVATION_SCHEMA, current_table, run_snapshot_stream, upsert
 
 
 def _pull(pid, day, rows):
@@ -31,6 +33,29 @@ def test_late_and_repeated_pulls_never_replace_newer_ones(spark, scratch):
     assert final == {("AAA", "A.ZS"): (5.0, 2), ("AAA", "B.CD"): (None, 2), ("BBB", "A.ZS"): (3.0, 3)}
 
 
+def test_a_built_table_keeps_its_rows_when_the_stream_goes_on(spark, scratch):
+    old = _pull(1, 1, [("A.ZS", "AAA", 2020, 1.0), ("A.ZS", "BBB", 2020, 2.0)])
+    later = _pull(2, 2, [("A.ZS", "CCC", 2020, 3.0)])
+    streamed = _pull(3, 3, [("A.ZS", "AAA", 2021, 4.0)])
+    frame = lambda rows: spark.createDataFrame(rows, OBSERVATION_SCHEMA)
+    frame(old).write.parquet(os.path.join(scratch, "landed", "indicator_observations.parquet"))
+    frame(streamed).write.parquet(os.path.join(scratch, "pulls", "wave=0"))
+    table = os.path.join(scratch, "current")
+    write_current_table(spark, os.path.join(scratch, "landed"), table)
+    upsert_current_table(spark, table, frame(later))
+    run_snapshot_stream(spark, os.path.join(scratch, "pulls", "*"), table, os.path.join(scratch, "ckpt"))
+    got = {(r.iso_code, r.year, r.value) for r in current_table(spark, table).collect()}
+    assert got == {("AAA", 2020, 1.0), ("BBB", 2020, 2.0), ("CCC", 2020, 3.0), ("AAA", 2021, 4.0)}
+
+
+def test_a_committed_source_is_known(spark, scratch):
+    table = os.path.join(scratch, "current")
+    assert not has_source(spark, table, "stream#0")
+    upsert(spark, table, spark.createDataFrame(_pull(1, 1, [("A.ZS", "AAA", 2020, 1.0)]), OBSERVATION_SCHEMA), "stream#0")
+    assert has_source(spark, table, "stream#0")
+    assert not has_source(spark, table, "stream#1")
+
+
 def _record(dis_no, iso, kind, year, affected, entered):
     base = dict.fromkeys(
         ["disaster_group", "disaster_subgroup", "disaster_subtype", "event_name", "country", "continent", "location"], None
