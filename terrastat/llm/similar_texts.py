@@ -211,13 +211,10 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``n_links`` of every row of ``docs``.
-
-    ``class_id`` is the smallest id among the texts that are equal or linked,
-    directly or through others; ``n_links`` counts the different texts that are
-    similar to this one.  Null texts count as empty; texts without words are
-    linked to equal ones only.  A class without any id has none.
+def linked_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
+    """``node`` (MD5 of the text) and ``doc_id`` of every row of ``docs``, and a
+    row per distinct text: ``node``, its smallest id as ``first_id``, the
+    ``root`` that all texts of its class have in common, and ``n_links``.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -246,8 +243,20 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     counts = links.groupBy("node").agg(F.sum("links").alias("n_links"))
     texts = found.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(groups, "node", "left").join(counts, "node", "left")
     texts = texts.select("node", "first_id", F.coalesce("root", "node").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return found.select("node", "doc_id"), texts
+
+
+def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """``doc_id``, ``class_id`` and ``n_links`` of every row of ``docs``.
+
+    ``class_id`` is the smallest id among the texts that are equal or linked,
+    directly or through others; ``n_links`` counts the different texts that are
+    similar to this one.  Null texts count as empty; texts without words are
+    linked to equal ones only.  A class without any id has none.
+    """
+    rows, texts = linked_texts(docs, similarity, recall)
     classes = texts.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    return found.select("node", "doc_id").join(texts.join(classes, "root").select("node", "class_id", "n_links"), "node").select("doc_id", "class_id", "n_links")
+    return rows.join(texts.join(classes, "root").select("node", "class_id", "n_links"), "node").select("doc_id", "class_id", "n_links")
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:

@@ -2,7 +2,8 @@
 
 For each site, the pages that contain a line are divided by all its pages.
 Lines above a ratio are dropped wherever they stand on that site.  Pages with
-equal texts count once, so copies of a page don't condemn its lines.
+equal or similar texts count once, so copies of a page, edited or not, don't
+condemn its lines.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrastat.llm.similar_texts import linked_texts
 from terrastat.sources.catalog import read_table
 
 #: A line on more than this share of a site's pages, and on this many at least, is boilerplate.
@@ -26,16 +28,21 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float =
     """``site`` and the hashes of its boilerplate ``lines``.
 
     A site has at most (lines per page / ``max_ratio``) of them.  Pages without
-    a site form one site of their own.
+    a site form one site of their own.  Pages of one class of similar texts
+    are one page that has the lines of all; so are pages that share a menu and
+    little else.
     """
-    pages = docs.select(
+    lines = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda line: line != ""), lambda line: F.xxhash64(line)))
+    pages = docs.where("text IS NOT NULL").select(
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
-        F.xxhash64("text").alias("page"),
-        F.array_distinct(_lines(F.col("text"))).alias("lines"),
-    ).where("lines IS NOT NULL")
+        F.xxhash64(F.md5(F.col("text").cast("binary"))).alias("text"),
+        lines.alias("lines"),
+    ).groupBy("site", "text").agg(F.first("lines").alias("lines"))
+    _, texts = linked_texts(docs)
+    similar = texts.where("root != node").select(F.xxhash64("node").alias("text"), F.xxhash64("root").alias("root"))
+    pages = pages.join(similar, "text", "left").select("site", F.coalesce("root", "text").alias("page"), "lines")
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
-    lines = pages.select("site", "page", F.explode("lines").alias("line")).where("line != ''")
-    having = lines.select("site", F.xxhash64("line").alias("line"), "page").distinct().groupBy("site", "line").agg(F.count("*").alias("n"))
+    having = pages.select("site", "page", F.explode("lines").alias("line")).distinct().groupBy("site", "line").agg(F.count("*").alias("n"))
     common = having.where(F.col("n") >= min_pages).join(totals, "site").where(F.col("n") > max_ratio * F.col("pages"))
     return common.groupBy("site").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 

@@ -17,6 +17,16 @@ def test_lines_on_many_pages_of_a_site_are_dropped_there_only(spark):
     assert all(got[r[0]].text == r[1] for r in rows[10:])
 
 
+def test_near_copies_of_a_page_keep_their_text(spark):
+    page = [" ".join(f"word{k}x{i}" for i in range(10)) for k in range(24)]
+    copies = ["\n".join([*page[:k], f"edited in copy {k}", *page[k + 1 :]]) for k in range(15)]
+    texts = ["\n".join(page), *copies, *(f"menu\na page of its own, number {i}, with a line {i}" for i in range(60))]
+    docs = spark.createDataFrame([(i, t, "en", "a", None) for i, t in enumerate(texts)], DOCUMENTS)
+    got = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
+    assert [got[i] for i in range(16)] == texts[:16]
+    assert all(got[i] == texts[i].removeprefix("menu\n") for i in range(16, len(texts)))
+
+
 def test_odd_rows_stay(spark):
     got = drop_boilerplate(documents(spark)).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in got) == sorted([(0, "no id"), *((i, t or "") for i, t in enumerate(TEXTS, 1))])
