@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastat.llm.arrays import portions
-from terrastat.llm.binary_files import read_files, write_files
 from terrastat.llm.word_tokens import default_tokenizer, encode_texts, with_end
 from terrastat.runtime import new_run_folder
+from terrastat.sources.binary_files import read_files, write_files
 from terrastat.sources.catalog import read_table
 
 HEAD = struct.Struct("<4sIIIQQ")

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.llm.arrays import portions
-from terrastat.llm.binary_files import read_files, write_files
 from terrastat.runtime import new_run_folder
+from terrastat.sources.binary_files import read_files, write_files
 from terrastat.sources.catalog import read_table
 
 ARCHIVE_BYTES = 8 << 20

@@ -66,12 +66,12 @@ SHEET_COLUMNS = ("Country", "unit", "Production 2020", "Share in %")
 
 
 def read_mineral_workbooks(
-    spark: SparkSession, path: str, sheets: Sequence[str] = ALL_SHEETS, banner_rows: int = 1
+    spark: SparkSession, path: str, sheets: Sequence[str] = ALL_SHEETS, banner_rows: int = 1, glob: str = "*.xlsx"
 ) -> DataFrame:
     """Mining sheets read from the landed workbooks under ``path`` in the
     stacked form: ``workbook, sheet, row_no, country, unit,
     production_2020, share_pct``."""
-    raw = read_workbook_sheets(spark, path, SHEET_COLUMNS, sheets=sheets, skip_rows=banner_rows)
+    raw = read_workbook_sheets(spark, path, SHEET_COLUMNS, sheets=sheets, skip_rows=banner_rows, glob=glob)
     return raw.select(
         "workbook", "sheet", "row_no", F.col("Country").alias("country"), "unit",
         parse_decimal(F.col("Production 2020")).alias("production_2020"),

@@ -78,19 +78,19 @@ INCOME_SHEET = "List of economies"
 INCOME_COLUMNS = ("Economy", "Code", "Region", "Income group", "Lending category")
 
 
-def read_income_sheet(spark: SparkSession, path: str, sheet: str = INCOME_SHEET) -> DataFrame:
+def read_income_sheet(spark: SparkSession, path: str, sheet: str = INCOME_SHEET, glob: str = "*.xlsx") -> DataFrame:
     """The lines of :func:`read_income_workbook` with their ``workbook, sheet, row_no``."""
-    raw = read_workbook_sheets(spark, path, INCOME_COLUMNS, sheets=[sheet])
+    raw = read_workbook_sheets(spark, path, INCOME_COLUMNS, sheets=[sheet], glob=glob)
     return raw.select(
         "workbook", "sheet", "row_no", F.col("Economy").alias("economy"), F.col("Code").alias("code"), F.col("Region").alias("region"),
         F.col("Income group").alias("income_group"), F.col("Lending category").alias("lending_category"),
     )
 
 
-def read_income_workbook(spark: SparkSession, path: str, sheet: str = INCOME_SHEET) -> DataFrame:
+def read_income_workbook(spark: SparkSession, path: str, sheet: str = INCOME_SHEET, glob: str = "*.xlsx") -> DataFrame:
     """The income classification sheet as ``economy, code, region,
     income_group, lending_category`` (note lines carry only ``economy``)."""
-    return read_income_sheet(spark, path, sheet).drop("workbook", "sheet", "row_no")
+    return read_income_sheet(spark, path, sheet, glob).drop("workbook", "sheet", "row_no")
 
 
 # -------------------------------------------------------------------- jobs
