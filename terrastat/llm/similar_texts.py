@@ -115,8 +115,11 @@ def links_in_buckets(docs: DataFrame, members: DataFrame, similarity: float = SI
     # Of buckets with the same texts one is enough.
     single = buckets.where("n > 1").groupBy("n", "who").agg(F.min(F.struct("first_run", "bucket")).alias("b")).select("b.bucket", "n")
     lists = members.join(single, "bucket").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("run", "bucket", "n"))).alias("buckets"))
+    # Ids may be missing, and null keys never meet in a join.
+    row = ["node", "id", "unnamed"]
+    known = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("unnamed")]
     texts = docs.select(F.col("text").cast("string").alias("text"), F.md5(F.col("text").cast("binary")).alias("node"), F.col("doc_id").cast("long").alias("doc_id"))
-    holders = lists.join(docs_holders(docs), "node")
+    holders = lists.join(docs_holders(docs), "node").select("node", *known, "buckets")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -124,7 +127,7 @@ def links_in_buckets(docs: DataFrame, members: DataFrame, similarity: float = SI
             unique = [np.unique((shingles[a:b] >> np.uint64(32)).astype(np.uint32)).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(unique, pa.binary()), batch.column(2)], ["node", "tokens", "buckets"])
 
-    found = texts.join(holders, ["node", "doc_id"]).select("node", "text", "buckets").mapInArrow(
+    found = texts.select("node", *known, "text").join(holders, row).dropDuplicates(row).select("node", "text", "buckets").mapInArrow(
         sets, "node string, tokens binary, buckets array<struct<run:int,bucket:long,n:long>>"
     )
     # A bucket of many texts is compared in tiles of two blocks each.

@@ -63,3 +63,10 @@ def test_rows_without_id_and_empty_tables(spark):
     assert len(rows) == len(TEXTS) + 1
     assert [r.class_id for r in rows if r.doc_id is None] == [None]
     assert similar_texts(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_a_text_without_id_is_compared_too(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(7, " ".join(words), "en", "a", None)] + [(None, " ".join([*words, "more"]), "en", "a", None)] * 3
+    got = similar_texts(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert sorted((r.doc_id or 0, r.class_id, r.n_links) for r in got) == [(0, 7, 1)] * 3 + [(7, 7, 1)]
