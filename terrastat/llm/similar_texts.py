@@ -264,10 +264,14 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """``docs`` with one row of each class of similar texts, that with the
-    smallest id, and all columns.  Rows without an id can't be told apart and
-    all stay."""
-    kept = similar_texts(docs, similarity, recall).where("doc_id = class_id").select("doc_id").distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    smallest id, and all columns.  Different texts may share an id.  Rows
+    without an id can't be told apart and all stay."""
+    _, texts = linked_texts(docs, similarity, recall)
+    first = texts.where("first_id IS NOT NULL").groupBy("root").agg(F.min(F.struct("first_id", "node")).alias("first"))
+    kept = first.select(F.col("first.first_id").alias("doc_id"), F.col("first.node").alias("_node"))
+    node = F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"))
+    row = ["doc_id", "_node"]
+    one = docs.withColumn("_node", node).join(kept, row, "left_semi").dropDuplicates(row).drop("_node")
     return one.unionByName(docs.where("doc_id IS NULL"))
 
 

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from terrastat.llm import similar_texts as module
-from terrastat.llm.similar_texts import similar_texts
+from terrastat.llm.similar_texts import keep_one_of_each, similar_texts
 from tests.llm.samples import DOCUMENTS, TEXTS, documents
 
 
@@ -70,3 +70,11 @@ def test_a_text_without_id_is_compared_too(spark):
     rows = [(7, " ".join(words), "en", "a", None)] + [(None, " ".join([*words, "more"]), "en", "a", None)] * 3
     got = similar_texts(spark.createDataFrame(rows, DOCUMENTS)).collect()
     assert sorted((r.doc_id or 0, r.class_id, r.n_links) for r in got) == [(0, 7, 1)] * 3 + [(7, 7, 1)]
+
+
+def test_texts_that_share_an_id_are_kept_by_class(spark):
+    one, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(1, one), (1, one), (1, other), (2, f"{one} more"), (3, None), (None, one)]
+    docs = spark.createDataFrame([(i, t, "en", "a", None) for i, t in rows], DOCUMENTS)
+    got = [(r.doc_id, r.text) for r in keep_one_of_each(docs).collect()]
+    assert sorted(got, key=str) == sorted([(1, one), (1, other), (3, None), (None, one)], key=str)
