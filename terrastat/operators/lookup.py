@@ -1,9 +1,9 @@
 """Lookups, country attributes and name resolution.
 
 Dimension tables (countries, income classes, debt ratings) are small and do
-not grow with the facts.  :func:`bounded_broadcast` checks that with a row
-count before hinting a broadcast; above the bound the join is left to Spark
-(sort-merge, or adaptive execution's runtime broadcast).
+not grow with the facts.  No join here carries a hint: Spark broadcasts a side
+whose known size is below ``spark.sql.autoBroadcastJoinThreshold`` and
+shuffles both sides otherwise, so building a plan starts no job.
 """
 
 from __future__ import annotations
@@ -18,25 +18,6 @@ from terrastat.operators.columns import q
 
 NOT_FOUND = "not found"
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-_size_checked: dict[int, bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted once per plan)."""
-    key = df.semanticHash()
-    if key not in _size_checked:
-        _size_checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _size_checked[key]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only for a side whose row count is checked to be small."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def lookup(
     df: DataFrame,
     right: DataFrame,
@@ -66,7 +47,7 @@ def keep_countries(df: DataFrame, countries: DataFrame, key: str = "iso_code", b
     """Keep rows whose ``key`` is a country of the dimension (by ISO3 or ISO
     numeric).  A semi join never multiplies rows, so the dimension needs no
     de-duplication."""
-    dim = bounded_broadcast(countries.select(q(by).alias("_ck")))
+    dim = countries.select(q(by).alias("_ck"))
     return df.join(dim, q(key) == F.col("_ck"), "left_semi")
 
 
@@ -81,7 +62,7 @@ def filter_countries(
     not added, and the caller's own columns are untouched."""
     require_columns(countries, [by], what="country attribute")
     dim = countries.where(q(by).isin(list(values))).select(F.col("iso3").alias("_ck"))
-    return df.join(bounded_broadcast(dim), q(key) == F.col("_ck"), "left_semi")
+    return df.join(dim, q(key) == F.col("_ck"), "left_semi")
 
 
 def country_attribute(
@@ -99,7 +80,7 @@ def country_attribute(
     """
     require_columns(countries, [attr], what="country attribute")
     out = out or attr
-    dim = bounded_broadcast(countries.select(F.col("iso3").alias("_ck"), q(attr).alias("_cv")))
+    dim = countries.select(F.col("iso3").alias("_ck"), q(attr).alias("_cv"))
     joined = df.join(dim, q(key) == F.col("_ck"), "left")
     val = F.col("_cv") if not_found is None else F.when(F.col("_ck").isNull(), F.lit(not_found)).otherwise(F.col("_cv"))
     return joined.select(*[q(c) for c in df.columns if c != out], val.alias(out))
@@ -120,12 +101,10 @@ def resolve_names(names: DataFrame, countries: DataFrame, name_col: str = "name"
     Returns ``name, iso_code, name_short``.
     """
     distinct = names.select(q(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
-    pats = bounded_broadcast(
-        countries.select(
-            F.col("iso3").alias("_iso"),
-            F.col("name_short").alias("_short"),
-            F.concat(F.lit("(?iu)"), F.col("name_regex")).alias("_rx"),
-        )
+    pats = countries.select(
+        F.col("iso3").alias("_iso"),
+        F.col("name_short").alias("_short"),
+        F.concat(F.lit("(?iu)"), F.col("name_regex")).alias("_rx"),
     )
     matched = distinct.join(pats, F.regexp_like(F.col("name"), F.col("_rx")), "left")
     exact = F.upper(F.trim(F.col("name"))) == F.upper(F.col("_short"))

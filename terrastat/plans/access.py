@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.functions.numeric import round_half_even
-from terrastat.operators.lookup import bounded_broadcast, keep_countries
+from terrastat.operators.lookup import keep_countries
 from terrastat.plans.indicators import (
     COOKING,
     ELECTRICITY,
@@ -52,7 +52,7 @@ def access_table(
     series = {"cooking": COOKING, "electricity": ELECTRICITY, "population": POPULATION}
     wide = latest_wide(current_values(obs, list(series.values())), series)
     wide = keep_countries(wide.where(F.col("cooking").isNotNull() | F.col("electricity").isNotNull()), countries)
-    dim = bounded_broadcast(countries.select(F.col("iso3").alias("iso_code"), F.col("name_short").alias("country_name"), "continent"))
+    dim = countries.select(F.col("iso3").alias("iso_code"), F.col("name_short").alias("country_name"), "continent")
     gdp = gdp_per_capita.select("iso_code", F.col("value").alias("gdp_per_capita"))
     rows = wide.join(dim, "iso_code", "left").join(gdp, "iso_code", "left")
     cooking = round_half_even("cooking", 2) if round_cooking else F.col("cooking")

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrastat.operators.lookup import bounded_broadcast, country_attribute, filter_countries, keep_countries
+from terrastat.operators.lookup import country_attribute, filter_countries, keep_countries
 from terrastat.plans.indicators import POPULATION_SQL, population_by_code
 from terrastat.sources.catalog import Tables
 
@@ -138,7 +138,7 @@ def subtotals(records: DataFrame, start_year: int = 2000) -> DataFrame:
 def trend_by_continent(records: DataFrame, countries: DataFrame) -> DataFrame:
     """Yearly affected people, events and countries per continent and type."""
     rows = climate_records(records, None)
-    dim = bounded_broadcast(countries.select(F.col("iso3").alias("iso_code"), "continent"))
+    dim = countries.select(F.col("iso3").alias("iso_code"), "continent")
     rows = rows.join(dim, "iso_code")
     return rows.groupBy("continent", "year", "disaster_type").agg(
         F.sum(F.coalesce("total_affected", F.lit(0.0))).alias("total_affected"),
@@ -147,6 +147,29 @@ def trend_by_continent(records: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def recovery_time(records: DataFrame, countries: DataFrame, types: Sequence[str] = CLIMATE_TYPES) -> DataFrame:
+    """Records and mean months since the record before, per country and decade.
+
+    The gaps of neighbouring records add up to the time from the record before
+    the decade to the decade's last one.  So a decade's count, first and last
+    month are enough, and no task has to order a country's records.
+    """
+    rows = records.where(F.col("disaster_type").isin(list(types))).select(
+        "dis_no", F.col("iso").alias("iso_code"), "start_year", "start_month"
+    )
+    month = F.col("start_year") * 12 + F.coalesce("start_month", F.lit(1)) - 1
+    decade = (F.floor(F.col("start_year") / F.lit(10)) * 10).cast("int")
+    per_decade = keep_countries(rows, countries).distinct().groupBy("iso_code", decade.alias("decade")).agg(
+        F.count(F.lit(1)).alias("events"), F.min(month).alias("_first"), F.max(month).alias("_last")
+    )
+    before = F.lag("_last").over(Window.partitionBy("iso_code").orderBy("decade"))
+    gaps = F.col("events") - F.col("_before").isNull().cast("int")
+    months = F.col("_last") - F.coalesce("_before", "_first")
+    return per_decade.withColumn("_before", before).select(
+        "iso_code", "decade", "events", F.try_divide(months.cast("double"), gaps).alias("mean_gap_months")
+    )
+
+
 def late_entries(records: DataFrame, min_lag_days: int = 365) -> DataFrame:
     """Records entered more than ``min_lag_days`` after the event began."""
     rows = distinct_records(
@@ -196,7 +219,7 @@ def land_records(records: DataFrame, countries: DataFrame) -> tuple[DataFrame, D
     rows = records.distinct()
     reason = F.when(F.col("iso").isNull(), F.lit("null_iso")).when(F.col("year").isNull(), F.lit("null_year"))
     tagged = rows.withColumn("reason", reason)
-    dim = bounded_broadcast(countries.select(F.col("iso3").alias("_ck")).distinct())
+    dim = countries.select(F.col("iso3").alias("_ck")).distinct()
     good = tagged.where(F.col("reason").isNull()).drop("reason")
     good = good.join(dim, F.col("iso") == F.col("_ck"), "left").select(
         *[F.col(c) for c in rows.columns], F.col("_ck").isNotNull().alias("in_countries")
@@ -268,6 +291,12 @@ def ingest_disaster_records(spark: SparkSession, folder: str) -> DataFrame:
     return good.select(*RECORD_COLUMNS, "in_countries")
 
 
+def disaster_recovery_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Months countries have between one climate disaster and the next, per decade."""
+    t = Tables(spark, folder)
+    return recovery_time(t.disaster_records, t.countries)
+
+
 # ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 _CLIMATE_ROWS = """,
@@ -333,3 +362,12 @@ SELECT dis_no, year, disaster_type, disaster_subtype, iso, country, continent, t
   total_damage_kusd, entry_date, last_update, iso IN (SELECT iso3 FROM countries) AS in_countries
 FROM recs WHERE iso IS NOT NULL AND year IS NOT NULL
 """
+
+DISASTER_RECOVERY_TIME_SQL = """
+WITH r AS (
+  SELECT DISTINCT dis_no, iso AS iso_code, start_year, start_year * 12 + coalesce(start_month, 1) AS month FROM disaster_records
+  WHERE disaster_type IN ('Drought', 'Storm', 'Flood') AND iso IN (SELECT iso3 FROM countries)),
+g AS (SELECT *, month - lag(month) OVER (PARTITION BY iso_code ORDER BY month, dis_no) AS gap FROM r)
+SELECT iso_code, (floor(start_year / 10) * 10)::INT AS decade, count(*) AS events, avg(gap) AS mean_gap_months
+FROM g GROUP BY ALL
+"""

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastat.functions.numeric import share_pct
 from terrastat.functions.text import recode
 from terrastat.operators.checks import require_columns
 from terrastat.operators.latest import latest
-from terrastat.operators.lookup import bounded_broadcast, filter_countries, keep_countries
+from terrastat.operators.lookup import filter_countries, keep_countries
 from terrastat.operators.reshape import melt_long, pivot_wide
+from terrastat.operators.running import running_total
 from terrastat.plans.names import income_levels
 from terrastat.sources.catalog import Tables
 
@@ -74,7 +75,7 @@ def renewables_table(panel: DataFrame, countries: DataFrame, continent: str = "A
 def share_trend(panel: DataFrame, countries: DataFrame) -> DataFrame:
     """Renewable share of electricity per country and year over the whole panel."""
     rows = panel.where(F.col("fossil_electricity").isNotNull() & F.col("renewables_electricity").isNotNull())
-    dim = bounded_broadcast(countries.select(F.col("iso3").alias("iso_code"), "continent"))
+    dim = countries.select(F.col("iso3").alias("iso_code"), "continent")
     rows = rows.join(dim, "iso_code")
     return rows.select(
         "iso_code", "continent", "year", "fossil_electricity", "renewables_electricity",
@@ -86,7 +87,7 @@ def co2_by_income(panel: DataFrame, income: DataFrame, countries: DataFrame) ->
     """Emissions per person by income group from countries' latest panel values."""
     lat = keep_countries(latest_panel(panel, ["co2", "population"]), countries)
     lat = lat.where(F.col("co2").isNotNull() & F.col("population").isNotNull())
-    inc = bounded_broadcast(income_levels(income).groupBy("iso_code").agg(F.max("income_level").alias("income_level")))
+    inc = income_levels(income).groupBy("iso_code").agg(F.max("income_level").alias("income_level"))
     rows = lat.join(inc, "iso_code", "left").withColumn(
         "income_level", F.coalesce("income_level", F.lit("Unclassified"))
     )
@@ -108,6 +109,27 @@ def co2_continents(panel: DataFrame, start_year: int = 1800, continents: Sequenc
     return wide.select("year", *labels).orderBy("year")
 
 
+def cumulative_emissions(panel: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each country's emissions added up since records began, and their share
+    of all countries' total up to the same year.
+
+    A country without a row in a year gets none, but its earlier emissions
+    stay in that year's total, which therefore comes from yearly sums and not
+    from the countries' running totals.
+    """
+    rows = keep_countries(panel.select("iso_code", "year", "co2"), countries)
+    yearly = rows.groupBy("iso_code", "year").agg(F.sum(F.coalesce("co2", F.lit(0.0))).alias("co2"))
+    own = Window.partitionBy("iso_code").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = yearly.withColumn("cumulative_co2", F.sum("co2").over(own))
+    world = yearly.groupBy("year").agg(F.sum("co2").alias("co2"))
+    decade = F.floor(F.col("year") / F.lit(10))
+    world = running_total(world, F.col("co2"), ["year"], decade, "all_countries_co2").drop("co2")
+    share = F.try_divide(F.col("cumulative_co2"), F.col("all_countries_co2")) * F.lit(100.0)
+    return summed.join(world, "year").select(
+        "iso_code", "year", "co2", "cumulative_co2", "all_countries_co2", share.alias("share_pct")
+    )
+
+
 # -------------------------------------------------------------------- jobs
 
 
@@ -146,8 +168,25 @@ def co2_per_capita_continent(spark: SparkSession, folder: str, start_year: int =
     return co2_continents(Tables(spark, folder).owid_panel, start_year)
 
 
+def cumulative_emissions_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Historical responsibility: each country's share of all emissions so far, year by year."""
+    t = Tables(spark, folder)
+    return cumulative_emissions(t.owid_panel, t.countries)
+
+
 # ---------------------------------------- the same results in SQL (DuckDB), for tests
 
+CUMULATIVE_EMISSIONS_SHARE_SQL = """
+WITH yearly AS (
+  SELECT iso_code, year, sum(coalesce(co2, 0)) AS co2 FROM owid_panel
+  WHERE iso_code IN (SELECT iso3 FROM countries) GROUP BY iso_code, year),
+world AS (
+  SELECT year, sum(sum(co2)) OVER (ORDER BY year) AS all_countries_co2 FROM yearly GROUP BY year)
+SELECT iso_code, year, co2, sum(co2) OVER (PARTITION BY iso_code ORDER BY year) AS cumulative_co2, all_countries_co2,
+  sum(co2) OVER (PARTITION BY iso_code ORDER BY year) / nullif(all_countries_co2, 0) * 100 AS share_pct
+FROM yearly JOIN world USING (year)
+"""
+
 _LATEST_PANEL = "WITH lat AS (SELECT iso_code, country, max(year) AS year, " + ", ".join(
     f"arg_max({m}, CASE WHEN {m} IS NOT NULL THEN year END) AS {m}" for m in PANEL_MEASURES
 ) + " FROM owid_panel WHERE iso_code IS NOT NULL GROUP BY iso_code, country)\n"

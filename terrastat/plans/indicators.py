@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastat.operators.latest import latest_row, newest_per_key
-from terrastat.operators.lookup import bounded_broadcast, country_attribute, keep_countries
+from terrastat.operators.lookup import country_attribute, keep_countries
 from terrastat.operators.ranking import rank_rows, top_k
 from terrastat.sources.catalog import Tables
 from terrastat.sources.current_table import SNAPSHOT_COLUMNS, is_current
@@ -194,6 +194,29 @@ def tied_newest_values(obs: DataFrame) -> DataFrame:
     return newest.where(F.col("n") > 1).select(*KEY, F.col("n").cast("long").alias("n"))
 
 
+def release_changes(obs: DataFrame, release: str) -> DataFrame:
+    """Latest values that differ, in year or value, from what they were when
+    only the pulls retrieved up to ``release`` had landed.
+
+    Both states come out of the same two aggregates over one scan: a pull
+    counts for today's state always, and for the earlier one if it was there.
+    """
+    pull = F.struct("retrieved_at", "pull_id", "value")
+    then = F.col("retrieved_at") <= F.lit(release).cast("timestamp_ntz")
+    current = obs.groupBy(*KEY).agg(F.max(F.when(then, pull)).alias("_old"), F.max(pull).alias("_new"))
+    sides = [
+        F.max(F.when(F.col(f"_{side}.value").isNotNull(), F.struct("year", f"_{side}.value"))).alias(side)
+        for side in ("old", "new")
+    ]
+    latest = current.groupBy("iso_code", "indicator").agg(*sides)
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return latest.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "iso_code", "indicator", change.alias("change"),
+        F.col("old.year").alias("old_year"), F.col("old.value").alias("old_value"),
+        F.col("new.year").alias("new_year"), F.col("new.value").alias("new_value"),
+    )
+
+
 def validation_rules() -> list[tuple[str, Column]]:
     """Basic rules for landed indicator rows, in the order they are reported.
     A null value breaks no rule; aggregates are not errors."""
@@ -296,7 +319,7 @@ def quantiles_estimate(latest: DataFrame, countries: DataFrame, accuracy: int =
 def access_gap(latest: DataFrame, pop: DataFrame, countries: DataFrame) -> DataFrame:
     """People without electricity per country, and summed per continent."""
     acc = latest.where(F.col("indicator") == ELECTRICITY).select("iso_code", F.col("value").alias("access"))
-    dim = bounded_broadcast(countries.select(F.col("iso3").alias("iso_code"), "continent"))
+    dim = countries.select(F.col("iso3").alias("iso_code"), "continent")
     rows = acc.join(pop, "iso_code").join(dim, "iso_code")
     rows = rows.withColumn("without_access", F.col("population") * (F.lit(100.0) - F.col("access")) / F.lit(100.0))
     per_country = rows.select(
@@ -408,6 +431,11 @@ def electricity_access_gap(spark: SparkSession, folder: str, current: str | None
     return access_gap(latest, population_by_code(src), t.countries)
 
 
+def changes_since_release(spark: SparkSession, folder: str, release: str = "2022-11-14 10:03:10") -> DataFrame:
+    """Latest values added, removed or changed since the charts of ``release``."""
+    return release_changes(Tables(spark, folder).indicator_observations, release)
+
+
 # ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 CURRENT_SQL = """
@@ -538,3 +566,22 @@ SELECT 'continent', continent, sum(population), (1 - sum(without_access) / nulli
   sum(without_access)
 FROM rows GROUP BY continent
 """
+
+CHANGES_SINCE_RELEASE_SQL = """
+WITH pulls AS (
+  SELECT *, false AS is_old FROM indicator_observations
+  UNION ALL SELECT *, true FROM indicator_observations WHERE retrieved_at <= TIMESTAMP '2022-11-14 10:03:10'),
+current AS (
+  SELECT * FROM pulls
+  QUALIFY row_number() OVER (PARTITION BY is_old, iso_code, indicator, year ORDER BY retrieved_at DESC, pull_id DESC) = 1),
+latest AS (
+  SELECT * FROM current WHERE value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY is_old, iso_code, indicator ORDER BY year DESC) = 1),
+o AS (SELECT iso_code, indicator, year AS old_year, value AS old_value FROM latest WHERE is_old),
+n AS (SELECT iso_code, indicator, year AS new_year, value AS new_value FROM latest WHERE NOT is_old)
+SELECT iso_code, indicator,
+  CASE WHEN old_year IS NULL THEN 'added' WHEN new_year IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  old_year, old_value, new_year, new_value
+FROM o FULL JOIN n USING (iso_code, indicator)
+WHERE old_year IS DISTINCT FROM new_year OR old_value IS DISTINCT FROM new_value
+"""

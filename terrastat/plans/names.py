@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.functions.text import null_sentinels
-from terrastat.operators.lookup import NOT_FOUND, bounded_broadcast, resolve_names
+from terrastat.operators.lookup import NOT_FOUND, resolve_names
 from terrastat.sources.catalog import Tables
 from terrastat.sources.workbooks import read_workbook_sheets
 
@@ -65,7 +65,7 @@ def debt_distress(grid: DataFrame, countries: DataFrame) -> DataFrame:
 
 def crosstab(debt: DataFrame, income: DataFrame) -> DataFrame:
     """Countries per (income level, debt rating)."""
-    inc = bounded_broadcast(income_levels(income).groupBy("iso_code").agg(F.max("income_level").alias("income_level")))
+    inc = income_levels(income).groupBy("iso_code").agg(F.max("income_level").alias("income_level"))
     rows = debt.join(inc, "iso_code", "left").select(
         F.coalesce("income_level", F.lit("Unclassified")).alias("income_level"),
         F.coalesce("debt_distress", F.lit("Unrated")).alias("debt_distress"),

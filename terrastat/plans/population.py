@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from terrastat.functions.numeric import pct_change, round_half_even
 from terrastat.functions.text import recode
 from terrastat.operators.checks import duplicate_keys
-from terrastat.operators.lookup import bounded_broadcast, keep_countries, resolve_names
+from terrastat.operators.lookup import keep_countries, resolve_names
 from terrastat.operators.ranking import top_k
 from terrastat.operators.reshape import pivot_wide
 from terrastat.sources.catalog import Tables
@@ -57,7 +57,7 @@ def fastest_growing(growth: DataFrame, countries: DataFrame, k: int = 20, start:
 def growth_by_continent(prospects: DataFrame, countries: DataFrame, variant: str = "Medium", start: int = 2022, end: int = 2050) -> DataFrame:
     """Summed projected population per continent in two years, and the change."""
     rows = prospects.where((F.col("variant") == variant) & F.col("time").isin(start, end))
-    dim = bounded_broadcast(countries.select(F.col("iso_numeric").alias("loc_id"), "continent"))
+    dim = countries.select(F.col("iso_numeric").alias("loc_id"), "continent")
     rows = rows.join(dim, "loc_id")
     agg = rows.groupBy("continent").agg(
         F.sum(F.when(F.col("time") == start, F.col("tpopulation1jan"))).alias("pop_2022"),
