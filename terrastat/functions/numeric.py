@@ -16,7 +16,7 @@ PLAIN_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # A number as printed in statistical tables: optional leading minus, digits
 # optionally grouped by thousands-separator commas, optional fraction.
-PRINTED_NUMBER = r"^-?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)?(\.[0-9]+)?$"
+PRINTED_NUMBER = r"^-?(([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -69,24 +69,22 @@ def parse_decimal(c: Column | str) -> Column:
 def is_number_text(c: Column | str) -> Column:
     """True when a trimmed cell is a printed number (optional minus, optional
     thousands-separator commas, optional fraction)."""
-    t = F.trim(_col(c))
-    return t.rlike(PRINTED_NUMBER) & t.rlike("[0-9]")
+    return F.trim(_col(c)).rlike(PRINTED_NUMBER)
 
 
 def parse_number(c: Column | str, strip_hyphens: bool = False) -> Column:
     """Lenient parse of a text cell to double.
 
-    Commas and surrounding spaces are removed; what is left must be a plain
-    decimal number, anything else (``--``, ``n/a``, ``NA``, ``nan``, empty
-    text, junk) becomes null.  With ``strip_hyphens`` every hyphen is removed
-    first, so ``-2.5`` reads as ``2.5``: the behaviour of the original
-    published tables, kept for parity.
+    A printed number (:func:`is_number_text`) loses its thousands separators;
+    anything else (``--``, ``n/a``, ``12,34``, empty text, junk) becomes null.
+    With ``strip_hyphens`` every hyphen and comma is removed first, so ``-2.5``
+    reads as ``2.5``: the behaviour of the original published tables, kept for
+    parity.
     """
-    s = F.regexp_replace(_col(c), ",", "")
     if strip_hyphens:
-        s = F.regexp_replace(s, "-", "")
-    s = F.trim(s)
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
+        s = F.trim(F.translate(_col(c), ",-", ""))
+        return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
+    return F.when(is_number_text(c), F.trim(F.translate(_col(c), ",", "")).try_cast("double"))
 
 
 def parse_number_strict(

@@ -12,19 +12,19 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.plans import access, adaptation, disasters, energy, forest, minerals, temperature
+from terrastat.plans import access, adaptation, disasters, energy, forest, minerals, population, temperature
 from terrastat.runtime import job_folder
 from terrastat.sources.sinks import write_csv
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-# Charts in the order they are rebuilt.  The population-growth chart is
-# published separately and is not part of the scheduled run.
+# Charts in the order they are rebuilt.  The population-growth chart has a
+# job of its own, :func:`publish_population_growth`.
 CHARTS: tuple[tuple[str, Job], ...] = (
     ("temperature_change", temperature.temperature_change),
     ("climate_events", disasters.climate_events),
@@ -48,7 +48,13 @@ def publish(spark: SparkSession, df: DataFrame, out_dir: str, name: str, run_id:
     from the written file (the charts are country-level, so this is cheap)."""
     path = chart_path(out_dir, name, run_id)
     write_csv(df, path)
-    return spark.read.option("header", True).csv(path).count()
+    return read_chart(spark, path).count()
+
+
+def read_chart(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A written chart, as text columns unless ``schema`` types them."""
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    return (reader.schema(schema) if schema else reader).csv(path)
 
 
 def run_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -56,12 +62,22 @@ def run_log(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(RUN_LOG_SCHEMA).option("header", True).csv(f"{out_dir.rstrip('/')}/run_log")
 
 
-def current_chart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The chart as written by the latest finished run (read as text columns)."""
+def current_chart(spark: SparkSession, out_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """The chart as written by the latest finished run (text columns unless ``schema`` types them)."""
     last = run_log(spark, out_dir).orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).first()
     if last is None:
         raise FileNotFoundError(f"no finished chart run under {out_dir}")
-    return spark.read.option("header", True).option("escape", '"').csv(chart_path(out_dir, name, last.run_id))
+    return read_chart(spark, chart_path(out_dir, name, last.run_id), schema)
+
+
+def rebuild(spark: SparkSession, folder: str, out_dir: str, charts: Sequence[tuple[str, Job]]) -> list[tuple[str, int]]:
+    """Write all ``charts`` as one run, log it, and return their row counts."""
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    done = [(name, publish(spark, job(spark, folder), out_dir, name, run_id)) for name, job in charts]
+    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    line = spark.createDataFrame([(run_id, finished, len(done))], RUN_LOG_SCHEMA)
+    line.coalesce(1).write.mode("append").option("header", True).csv(f"{out_dir.rstrip('/')}/run_log")
+    return done
 
 
 def refresh_charts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -71,9 +87,18 @@ def refresh_charts(spark: SparkSession, folder: str, out_dir: str | None = None)
     ``out_dir`` (default: ``terrastat/charts`` under the shared folder).
     """
     out_dir = out_dir or job_folder(spark, "charts")
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    done = [(name, publish(spark, job(spark, folder), out_dir, name, run_id)) for name, job in CHARTS]
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    line = spark.createDataFrame([(run_id, finished, len(done))], RUN_LOG_SCHEMA)
-    line.coalesce(1).write.mode("append").option("header", True).csv(f"{out_dir.rstrip('/')}/run_log")
-    return spark.createDataFrame(done, "analysis string, output_rows bigint")
+    return spark.createDataFrame(rebuild(spark, folder, out_dir, CHARTS), "analysis string, output_rows bigint")
+
+
+def publish_population_growth(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the population-growth chart as one CSV, which takes the place of
+    the one before, and return it as written.
+
+    Its runs have a log of their own, so ``out_dir`` (default:
+    ``terrastat/population_growth`` under the shared folder) is not that of
+    the scheduled charts.
+    """
+    out_dir = out_dir or job_folder(spark, "population_growth")
+    rebuild(spark, folder, out_dir, [("population_growth_top", population.population_growth_top)])
+    schema = "Location string, `2022` double, `2050` double, change double, pop_2022 bigint, pop_2050 bigint"
+    return current_chart(spark, out_dir, "population_growth_top", schema)

@@ -13,17 +13,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastat.operators.lookup import country_attribute, filter_countries, keep_countries
 from terrastat.plans.indicators import POPULATION_SQL, population_by_code
 from terrastat.sources.catalog import Tables
+from terrastat.sources.workbooks import read_workbook_sheets
 
 CLIMATE_TYPES = ("Drought", "Storm", "Flood")
 TOTAL = "Total"
 
 
+# The export's header names of the columns read from its workbooks, with their names and types here.
+EXPORT_COLUMNS = {
+    "Dis No": ("dis_no", "string"),
+    "Year": ("year", "int"),
+    "Disaster Type": ("disaster_type", "string"),
+    "ISO": ("iso_code", "string"),
+    "Total Affected": ("total_affected", "double"),
+}
+EXPORT_BANNER_ROWS = 6
+
+
+def read_export_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Disaster records from the export's workbooks, as typed rows: one per
+    data row below the six banner rows, copies included.  Text keeps its case
+    and white space; blank cells and empty text are null."""
+    rows = read_workbook_sheets(spark, path, list(EXPORT_COLUMNS), skip_rows=EXPORT_BANNER_ROWS, glob=glob)
+
+    def typed(source: str, name: str, kind: str) -> Column:
+        cell = F.nullif(F.col(source), F.lit(""))
+        return (cell.cast("double").cast(kind) if kind == "int" else cell.cast(kind)).alias(name)
+
+    return rows.select(*[typed(source, name, kind) for source, (name, kind) in EXPORT_COLUMNS.items()])
+
+
 def distinct_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct records, keeping ``columns`` (which should include ``dis_no``)."""
     return records.select(*columns).distinct()

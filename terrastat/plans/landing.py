@@ -46,12 +46,12 @@ def quarantine_pulls(obs: DataFrame, quarantine: str) -> DataFrame:
 
 def land_disaster_records(spark: SparkSession, folder: str, records: str, quarantine: str) -> DataFrame:
     """Write the clean record table (all source columns plus ``in_countries``)
-    and the quarantined records with their reason; returns the clean table."""
+    and the quarantined records with their reason, each as its table's next
+    version; returns the clean table.  A rerun writes the same tables again."""
     t = Tables(spark, folder)
     good, bad = land_records(t.disaster_records, t.countries)
-    write_table(good, records)
-    write_table(bad, quarantine)
-    return spark.read.parquet(records)
+    write_version(spark, bad, quarantine, next_version(spark, quarantine))
+    return spark.read.parquet(write_version(spark, good, records, next_version(spark, records)))
 
 
 def quarantine_outlook_cells(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:

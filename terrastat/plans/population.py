@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from terrastat.functions.numeric import pct_change, round_half_even
 from terrastat.functions.text import recode
 from terrastat.operators.checks import duplicate_keys
+from terrastat.operators.columns import q
 from terrastat.operators.lookup import keep_countries, resolve_names
 from terrastat.operators.ranking import top_k
 from terrastat.operators.reshape import pivot_wide
+from terrastat.sources.archives import read_zip_csv
 from terrastat.sources.catalog import Tables
 
 # Location names shortened for the chart, as published.
@@ -27,6 +29,32 @@ LOCATION_ALIASES = {
 }
 
 
+# The archive member that holds the projections, and its columns with their names and types here.
+PROSPECTS_MEMBER = "WPP2022_Demographic_Indicators_Medium.csv"
+PROSPECTS_COLUMNS = {
+    "LocID": ("loc_id", "int"),
+    "Location": ("location", "string"),
+    "ISO3_code": ("iso3_code", "string"),
+    "Variant": ("variant", "string"),
+    "Time": ("time", "int"),
+    "TPopulation1Jan": ("tpopulation1jan", "double"),
+    "TPopulation1July": ("tpopulation1july", "double"),
+    "PopGrowthRate": ("pop_growth_rate", "double"),
+}
+
+
+def read_prospects_archive(
+    spark: SparkSession, path: str, member: str = PROSPECTS_MEMBER, glob: str = "*.zip"
+) -> DataFrame:
+    """Population projections from the CSV member of the landed archives, as a
+    typed table: one row per line, populations in thousands, empty fields null.
+    Columns are found by their header.  An archive without the member stops
+    the job, and so does text where a number should stand."""
+    rows = read_zip_csv(spark, path, list(PROSPECTS_COLUMNS), [member], glob=glob, require_members=True)
+    cells = [F.nullif(q(source), F.lit("")).cast(kind).alias(name) for source, (name, kind) in PROSPECTS_COLUMNS.items()]
+    return rows.select(*cells)
+
+
 def growth_table(
     prospects: DataFrame, countries: DataFrame, variant: str = "Medium", start: int = 2022, end: int = 2050
 ) -> DataFrame:

@@ -1,10 +1,9 @@
 """CSV members inside landed ZIP archives.
 
 Spark's CSV reader cannot open ZIP files, so archives are read as binary
-files and unpacked in Python workers with the standard library, one archive
-per task (an archive must fit in a task's memory).  Only the requested
-members are decoded: the member filter is applied inside the reader, where
-Spark cannot push it.
+files and unpacked in Python workers with the standard library.  A task holds
+one compressed archive; its members are decoded as streams and handed on in
+batches of rows, whatever their size.  Only the requested members are decoded.
 """
 
 from __future__ import annotations
@@ -13,11 +12,15 @@ import csv
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows decoded at a time.
+BATCH_ROWS = 10_000
+
 
 def _schema(columns: Sequence[str]) -> str:
     cols = ", ".join("`" + c.replace("`", "``") + "` string" for c in columns)
@@ -31,35 +34,41 @@ def read_zip_csv(
     members: Sequence[str] | None = None,
     encoding: str = "utf-8-sig",
     glob: str = "*.zip",
+    require_members: bool = False,
 ) -> DataFrame:
     """Rows of CSV members in the ZIP archives under ``path``.
 
     Returns ``archive, member, row_no`` (1 for the first data line) and the
     requested header ``columns`` as text, null where a member lacks the
     column.  ``members`` limits which members are read (all ``.csv``
-    members by default).
+    members by default); with ``require_members`` an archive that lacks one
+    of them stops the job.
     """
     wanted = None if members is None else set(members)
     names = list(columns)
     out_cols = ["archive", "member", "row_no"] + names
+    batch_rows = BATCH_ROWS
+
+    def member_rows(archive: str, name: str, text: io.TextIOBase) -> Iterator[pd.DataFrame]:
+        reader = csv.reader(text)
+        pos = {h.strip(): i for i, h in enumerate(next(reader, []))}
+        idx = [pos.get(c) for c in names]
+        numbered = enumerate(reader, start=1)
+        while lines := list(islice(numbered, batch_rows)):
+            cells = [[archive, name, n] + [line[i] if i is not None and i < len(line) else None for i in idx] for n, line in lines]
+            yield pd.DataFrame(cells, columns=out_cols)
 
     def members_of(archive: str, content: bytes) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(2**31 - 1)
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            for info in zf.infolist():
-                name = info.filename
-                if info.is_dir() or (wanted is not None and name not in wanted):
-                    continue
-                if wanted is None and not name.lower().endswith(".csv"):
-                    continue
-                reader = csv.reader(io.StringIO(zf.read(name).decode(encoding)))
-                header = next(reader, [])
-                pos = {h.strip(): i for i, h in enumerate(header)}
-                idx = [pos.get(c) for c in names]
-                rows = []
-                for n, line in enumerate(reader, start=1):
-                    cells = [line[i] if i is not None and i < len(line) else None for i in idx]
-                    rows.append([archive, name, n] + cells)
-                yield pd.DataFrame(rows, columns=out_cols)
+            found = [i.filename for i in zf.infolist() if not i.is_dir()]
+            lacking = (wanted or set()).difference(found)
+            if require_members and lacking:
+                raise ValueError(f"{archive} lacks {sorted(lacking)}")
+            for name in found:
+                if name in wanted if wanted is not None else name.lower().endswith(".csv"):
+                    with zf.open(name) as member:
+                        yield from member_rows(archive, name, io.TextIOWrapper(member, encoding=encoding, newline=""))
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

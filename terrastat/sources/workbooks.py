@@ -3,8 +3,10 @@
 A workbook is a ZIP of XML parts.  Each task unpacks one workbook with the
 standard library, maps sheet names to their parts through the workbook's
 relationships, resolves shared and inline strings, and emits the chosen
-columns of the chosen sheets below the banner rows.  Cells are returned as
-text; cast them by column afterwards.
+columns of the chosen sheets below the banner rows.  Sheets are parsed as
+streams and handed on in batches of rows; what stays in memory is the packed
+workbook and its shared strings.  Cells are returned as text; cast them by
+column afterwards.
 """
 
 from __future__ import annotations
@@ -15,10 +17,14 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows parsed at a time.
+BATCH_ROWS = 10_000
+
 # Pass as ``sheets`` to read every sheet of every workbook.
 ALL_SHEETS = ("*",)
 
@@ -32,6 +38,7 @@ def workbook_reader(names: Sequence[str], sheets: Sequence[str] | None, skip_row
     pkg_rel = "{http://schemas.openxmlformats.org/package/2006/relationships}"
     cell_ref = re.compile(r"^([A-Z]+)([0-9]+)$")
     out_cols = ["workbook", "sheet", "row_no"] + list(names)
+    batch_rows = BATCH_ROWS
 
     def column_index(letters: str) -> int:
         n = 0
@@ -42,12 +49,23 @@ def workbook_reader(names: Sequence[str], sheets: Sequence[str] | None, skip_row
     def text_of(node) -> str:
         return "".join(t.text or "" for t in node.iter(f"{main}t"))
 
+    def elements(part, tag: str):
+        """Elements ``tag`` of an XML stream, each dropped from memory after its use."""
+        parents = []
+        for event, node in ET.iterparse(part, events=("start", "end")):
+            if event == "start":
+                parents.append(node)
+                continue
+            parents.pop()
+            if node.tag == main + tag:
+                yield node
+                parents[-1].clear()
+
     def shared_strings(zf: zipfile.ZipFile) -> list[str]:
-        try:
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        except KeyError:
+        if "xl/sharedStrings.xml" not in zf.namelist():
             return []
-        return [text_of(si) for si in root.iter(f"{main}si")]
+        with zf.open("xl/sharedStrings.xml") as part:
+            return [text_of(si) for si in elements(part, "si")]
 
     def sheet_parts(zf: zipfile.ZipFile) -> dict[str, str]:
         book = ET.fromstring(zf.read("xl/workbook.xml"))
@@ -60,10 +78,9 @@ def workbook_reader(names: Sequence[str], sheets: Sequence[str] | None, skip_row
                 parts[sheet.get("name")] = t.lstrip("/") if t.startswith("/") else posixpath.normpath(posixpath.join("xl", t))
         return parts
 
-    def sheet_rows(xml: bytes, shared: list[str]):
-        root = ET.fromstring(xml)
+    def sheet_rows(part, shared: list[str]):
         next_row = 1
-        for row in root.iter(f"{main}row"):
+        for row in elements(part, "row"):
             r = int(row.get("r") or next_row)
             next_row = r + 1
             cells: dict[int, str] = {}
@@ -97,13 +114,13 @@ def workbook_reader(names: Sequence[str], sheets: Sequence[str] | None, skip_row
             else:
                 chosen = [s for s in sheets if s in parts]
             for sheet in chosen:
-                body = [(r, cells) for r, cells in sheet_rows(zf.read(parts[sheet]), shared) if r > skip_rows]
-                if not body:
-                    continue
-                header = {v.strip(): k for k, v in body[0][1].items()}
-                idx = [header.get(c) for c in names]
-                out = [[book, sheet, r] + [cells.get(i) if i is not None else None for i in idx] for r, cells in body[1:]]
-                yield pd.DataFrame(out, columns=out_cols)
+                with zf.open(parts[sheet]) as part:
+                    body = ((r, cells) for r, cells in sheet_rows(part, shared) if r > skip_rows)
+                    header = {v.strip(): k for k, v in next((cells for _, cells in body if cells), {}).items()}
+                    idx = [header.get(c) for c in names]
+                    while rows := list(islice(body, batch_rows)):
+                        out = [[book, sheet, r] + [cells.get(i) if i is not None else None for i in idx] for r, cells in rows]
+                        yield pd.DataFrame(out, columns=out_cols)
 
     return read_book
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.sources.versions import read_latest, write_version
+from terrastat.sources.versions import has_source, next_version, read_latest, write_version
 
 RECORD_SCHEMA = (
     "dis_no string, year int, disaster_group string, disaster_subgroup string, disaster_type string, "
@@ -52,7 +52,10 @@ def run_totals_stream(
     totals = running_totals(reader.parquet(source))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.sparkSession, batch, table, batch_id)
+        # Numbered after the table and not by batch, which starts at 0 again with a new checkpoint folder.
+        session, source = batch.sparkSession, f"{checkpoint}#{batch_id}"
+        if not has_source(session, table, source):
+            write_version(session, batch, table, next_version(session, table), source=source)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(save).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

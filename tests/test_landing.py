@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from terrastat.plans import charts, energy
+from terrastat.plans import charts, energy, population
 from terrastat.plans.indicators import classify_pull_rows
 from terrastat.plans.landing import (
     land_disaster_records,
@@ -53,6 +53,22 @@ def test_records_and_quarantine_written(spark, data_root, scratch):
     assert "location" in out.columns and "in_countries" in out.columns
 
 
+def test_landing_records_again_gives_the_same_tables(spark, data_root, scratch):
+    places = os.path.join(data_root, "odd"), os.path.join(scratch, "records"), os.path.join(scratch, "bad")
+    first, second = [sorted(tuple(map(str, r)) for r in land_disaster_records(spark, *places).collect()) for _ in range(2)]
+    assert first == second and first
+
+
+def test_population_growth_chart_replaces_the_one_before(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    want = [tuple(r) for r in population.population_growth_top(spark, folder).collect()]
+    for _ in range(2):
+        out = charts.publish_population_growth(spark, folder, scratch)
+        assert [tuple(r) for r in out.collect()] == want
+        assert [t for _, t in out.dtypes] == [t for _, t in population.population_growth_top(spark, folder).dtypes]
+    assert len(out.inputFiles()) == 1 and charts.run_log(spark, scratch).count() == 2
+
+
 def test_published_chart_keeps_its_order(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.01")
     charts.publish(spark, energy.renewables_share(spark, folder), scratch, "renewables_share", "r1")

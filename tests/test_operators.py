@@ -4,13 +4,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from terrastat.functions import parse_number, parse_number_strict, round_half_even, share_pct
+from terrastat.functions import is_number_text, parse_number, parse_number_strict, round_half_even, share_pct
 from terrastat.operators.checks import ValidationError, ensure_empty, missing_members, require_columns, row_count_mismatches
 from terrastat.operators.columns import drop_unnamed, exclude_value, highlight_category, mask_rows
 from terrastat.operators.latest import keep_first, latest, latest_as_of, newest_per_key
 from terrastat.operators.lookup import add_geometries, lookup, per_capita
 from terrastat.operators.ranking import rank_rows, top_k
 from terrastat.operators.reshape import melt_long, pivot_wide
+from terrastat.operators.running import running_total
 
 
 def test_latest_takes_each_column_separately(spark):
@@ -85,6 +86,26 @@ def test_rank_is_distinct_with_nulls_last(spark):
     assert [r.k for r in top_k(df, "s", 2, ["k"]).collect()] == ["A", "B"]
 
 
+def test_commas_that_separate_no_thousands_make_no_number(spark):
+    # Misprinted cells are invented for the test.
+    cells = {"12,34": None, "1,234": 1234.0, "-1,234,567.5": -1234567.5, "1.": 1.0, ".5": 0.5, ",123": None, "1,2345": None, "": None}
+    df = spark.createDataFrame([(c,) for c in cells], "c string").coalesce(1)
+    assert [tuple(r) for r in df.select(parse_number("c"), is_number_text("c")).collect()] == [
+        (value, value is not None) for value in cells.values()
+    ]
+
+
+def test_running_total_over_blocks(spark):
+    rows = [("a", 1999, 1), ("a", 2001, 2), ("a", 2015, None), ("a", 2016, 4), ("b", -3, 5), ("b", 2000, 6), (None, 1, 7), (None, 30, 8)]
+    df = spark.createDataFrame(rows, "k string, y int, v int").repartition(3)
+    out = running_total(df, F.col("v"), ["y"], F.floor(F.col("y") / 10), "total", partition_by=["k"])
+    assert {(r.k, r.y, r.total) for r in out.collect()} == {
+        ("a", 1999, 1), ("a", 2001, 3), ("a", 2015, 3), ("a", 2016, 7), ("b", -3, 5), ("b", 2000, 11), (None, 1, 7), (None, 30, 15)
+    }
+    assert out.columns == ["k", "y", "v", "total"]
+    assert running_total(df.where("y > 9999"), F.col("v"), ["y"], F.col("y"), "total").count() == 0
+
+
 def test_parse_number_modes(spark):
     cells = ["1,234.5", "-2.5", "--", "n/a", "nan", " 7 ", None]
     df = spark.createDataFrame([(c,) for c in cells], "c string")

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from terrastat.plans import access, adaptation, disasters, energy, forest, indicators, minerals, names, outlook, population, temperature
+from terrastat.plans import access, adaptation, country_years, disasters, energy, forest, indicators, minerals, names, outlook, population, temperature
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -61,8 +61,30 @@ CASES = [
     (names.prepare_income_levels, names.PREPARE_INCOME_LEVELS_SQL),
     (access.access_by_income_group, access.ACCESS_BY_INCOME_GROUP_SQL),
     (adaptation.adaptation_by_continent, adaptation.ADAPTATION_BY_CONTINENT_SQL),
+    (country_years.country_year_panel, country_years.COUNTRY_YEAR_PANEL_SQL),
+    (country_years.reconcile_population_sources, country_years.RECONCILE_POPULATION_SOURCES_SQL),
+    (energy.cumulative_emissions_share, energy.CUMULATIVE_EMISSIONS_SHARE_SQL),
+    (indicators.changes_since_release, indicators.CHANGES_SINCE_RELEASE_SQL),
+    (disasters.disaster_recovery_time, disasters.DISASTER_RECOVERY_TIME_SQL),
 ]
 
+# Jobs on series that only the largest tables have, with a column that must hold values there.
+LARGE = [
+    (forest.forest_area, forest.FOREST_AREA_SQL, "value"),
+    (forest.forest_cover_change, forest.FOREST_COVER_CHANGE_SQL, "change_points"),
+    (access.electricity_cooking, access.ELECTRICITY_COOKING_SQL, None),
+    (indicators.electricity_access_gap, indicators.ELECTRICITY_ACCESS_GAP_SQL, "without_access"),
+    (country_years.country_year_panel, country_years.COUNTRY_YEAR_PANEL_SQL, "cooking"),
+]
+
+
+@pytest.mark.parametrize("job,sql,column", LARGE, ids=[c[0].__name__ for c in LARGE])
+def test_job_matches_sql_on_access_and_forest_values(spark, data_root, job, sql, column):
+    folder = os.path.join(data_root, "sf0.1")
+    assert assert_same(job(spark, folder), duck(folder), sql) > 0
+    if column:
+        assert job(spark, folder).where(f"{column} IS NOT NULL").count() > 10
+
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])

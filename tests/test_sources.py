@@ -8,7 +8,9 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from terrastat.plans.disasters import read_export_workbooks
 from terrastat.plans.forest import shapes
+from terrastat.plans.population import PROSPECTS_MEMBER, read_prospects_archive
 from terrastat.sources.archives import missing_archive_members, read_zip_csv
 from terrastat.sources.delimited import read_wide_delimited
 from terrastat.sources.geometry import read_geometry_json
@@ -52,12 +54,75 @@ def test_geometry_json_header_and_first_shape(spark, scratch):
     assert got == {("POLY1", "AAA"), ("POLY3", None), ("POLY4", "BBB")}
 
 
+def test_geometry_json_is_cut_only_between_lines(spark, scratch):
+    # Shapes and codes with quotes, brackets and backslashes are invented for the test.
+    lines = [["geometry", "code"], ['a],["b', "AAA"], ["c\\", "B\\\"],"], [None, "CCC"], ["", ""], [", null],", None], [None, None],
+             ["é\n[1,2],[3]" * 50, "DDD"], ["]", "]"]]
+    folder = os.path.join(scratch, "shapes")
+    os.makedirs(folder)
+    layouts = [json.dumps(lines), json.dumps(lines, indent=2, ensure_ascii=False), "[]", "[" + ",\n".join(map(json.dumps, lines)) + "]\n"]
+    for i, text in enumerate(layouts):
+        with open(os.path.join(folder, f"{i}.json"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("100b", whole):  # many tasks to a file, then one
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            rows = read_geometry_json(spark, folder).collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+        for i in range(4):
+            got = sorted((r.ordinal, r.flourish_geom, r.iso_code) for r in rows if r.file.endswith(f"/{i}.json"))
+            assert [list(r[1:]) for r in got] == ([] if i == 2 else lines), (size, i)
+            assert [r[0] for r in got] == list(range(len(got)))
+
+
+def test_broken_geometry_json_stops_the_job(spark, scratch):
+    with open(os.path.join(scratch, "cut.json"), "w") as fh:
+        fh.write('[["geometry", "code"], ["POLY1", "AA')  # cut off for the test
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        read_geometry_json(spark, scratch).collect()
+
+
+def test_panel_files_with_columns_in_different_orders(spark, scratch):
+    # Names with quotes, commas and line breaks are invented for the test.
+    names = ['Aland, "Rep."', "Be\nland", " C\r\nland ", "Dé\\land", "NA"]
+    folder = os.path.join(scratch, "a panel")
+    os.makedirs(folder)
+    for i, header in enumerate([["iso_code", "country", "year", "co2", "gdp"], ["gdp", "year", "country", "iso_code", "co2"]]):
+        with open(os.path.join(folder, f"part {i}.csv"), "w", newline="", encoding="utf-8") as fh:
+            w = csv.writer(fh, lineterminator="\n")
+            w.writerow(header)
+            for n, name in enumerate(names):
+                cells = {"iso_code": "AAA", "country": name, "year": 2000 + n, "co2": n + i / 2, "gdp": "n/a"}
+                w.writerow([cells[c] for c in header])
+    got = {tuple(r) for r in read_panel_csv(spark, folder, ["gdp", "co2"]).collect()}
+    known = [None if name == "NA" else name for name in names]
+    assert got == {("AAA", name, 2000 + n, None, n + i / 2) for n, name in enumerate(known) for i in (0, 1)}
+    assert read_panel_csv(spark, folder).columns == ["iso_code", "country", "year", "co2", "gdp"]  # as in the first file
+    with pytest.raises(ValueError, match="CO2"):
+        read_panel_csv(spark, folder, ["CO2"])
+
+
 def _zip(path, members):
     with zipfile.ZipFile(path, "w") as zf:
         for name, text in members.items():
             zf.writestr(name, text)
 
 
+def test_population_archive(spark, scratch):
+    head = "Location,LocID,Time,Variant,ISO3_code,TPopulation1Jan,TPopulation1July,PopGrowthRate\n"
+    long_name = "x" * 200_000
+    text = head + f'" Al\nand, ""R"" ",1,2022,Medium,AAA,10.5,11,\n{long_name},900,2050,High,,,1e3,-0.5\n'
+    _zip(os.path.join(scratch, "wpp.zip"), {PROSPECTS_MEMBER: text, "other.csv": "LocID\nnot a number\n"})
+    rows = [tuple(r) for r in read_prospects_archive(spark, scratch).orderBy("loc_id").collect()]
+    assert rows == [(1, ' Al\nand, "R" ', "AAA", "Medium", 2022, 10.5, 11.0, None),
+                    (900, long_name, None, "High", 2050, None, 1000.0, -0.5)]
+    _zip(os.path.join(scratch, "second.zip"), {"other.csv": "LocID\n1\n"})
+    with pytest.raises(Exception, match="lacks"):
+        read_prospects_archive(spark, scratch).collect()
+
+
 def test_zip_members(spark, scratch):
     _zip(os.path.join(scratch, "a.zip"), {"r/gain.csv": "ISO3,Name,2021\nAAA,\"Aland, Rep.\",1.5\nBBB,Beland,\n", "r/x.txt": "no"})
     _zip(os.path.join(scratch, "b.zip"), {"r/other.csv": "ISO3,2021\nCCC,2\n"})
@@ -81,6 +146,8 @@ def _xlsx(path, sheets, absolute=False):
     for _, rows in sheets:
         out = []
         for r, row in enumerate(rows, start=1):
+            if row is None:  # a blank row that the file leaves out
+                continue
             cells = []
             for c, v in enumerate(row):
                 ref = f"{chr(65 + c)}{r}"
@@ -130,6 +197,21 @@ def test_workbook_sheets(spark, scratch):
     assert read_workbook_sheets(spark, scratch, header, skip_rows=1).count() == 3
 
 
+def test_disaster_export_below_absent_banner_rows(spark, scratch):
+    # The records are invented for the test.
+    first = ["Year", "ISO", "Dis No", "Total Affected", "Disaster Type"]
+    second = ["Disaster Type", "Dis No", "Note", "Total Affected", "ISO", "Year"]
+    _xlsx(os.path.join(scratch, "a.xlsx"), [
+        ("emdat data", [["banner"], None, ["Source", "x"], None, None, None, first,
+                        [2001.0, "AAA", "2001-1", None, "Extreme temperature "], None, [2001.0, "AAA", "2001-1", None, "Extreme temperature "]]),
+        ("notes", [["not a record"]]),
+    ])
+    _xlsx(os.path.join(scratch, "b.xlsx"), [("emdat data", [None] * 6 + [second, ["flood", "2002-2", "n", 0.0, "", 2002.0]])])
+    got = sorted((tuple(r) for r in read_export_workbooks(spark, scratch).collect()), key=str)
+    heat = ("2001-1", 2001, "Extreme temperature ", "AAA", None)
+    assert got == [heat, heat, ("2002-2", 2002, "flood", None, 0.0)]
+
+
 def test_csv_writer_round_trip(spark, scratch):
     # Names with a comma and quotes are made up for the test.
     df = spark.createDataFrame([("Aland, \"Rep.\"", 231402117.0), ("B", None)], "country string, population double")

@@ -56,6 +56,19 @@ def test_a_committed_source_is_known(spark, scratch):
     assert not has_source(spark, table, "stream#1")
 
 
+def test_totals_go_on_with_a_new_checkpoint_folder(spark, scratch):
+    src, table = os.path.join(scratch, "records"), os.path.join(scratch, "totals")
+    t0 = dt.datetime(2021, 1, 1)
+    for i in range(3):
+        wave = [_record(str(i), "AAA", "Flood", 2020, 1.0, t0)]
+        spark.createDataFrame(wave, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"wave={i}"))
+        run_totals_stream(spark, os.path.join(src, "*"), table, os.path.join(scratch, "ckpt"))
+    last = [_record("3", "AAA", "Flood", 2020, 1.0, t0)]
+    spark.createDataFrame(last, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "wave=3"))
+    run_totals_stream(spark, os.path.join(src, "*"), table, os.path.join(scratch, "ckpt-new"))
+    assert [r.events for r in totals_table(spark, table).collect()] == [4]
+
+
 def _record(dis_no, iso, kind, year, affected, entered):
     base = dict.fromkeys(
         ["disaster_group", "disaster_subgroup", "disaster_subtype", "event_name", "country", "continent", "location"], None
