@@ -35,6 +35,8 @@ MIN_COUNT = 100
 TOP = 2000
 #: Bits of the map of frequent pairs that every task gets (16 MB); collisions grow with the pairs, results don't change.
 BITS = 1 << 27
+#: Bytes of text whose words a task takes apart at a time; they need some forty times as much.
+PORTION = 4 << 20
 #: Bits in one row of Spark's bitmap functions.
 ROW_BITS = 1 << 15
 
@@ -68,7 +70,7 @@ class _Words:
 
 
 def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches):
+    for batch in portions(batches, size=PORTION):
         w = _Words(batch)
         keys, n = np.unique(np.concatenate([w.single, w.pair[w.follows]]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
@@ -101,7 +103,7 @@ def count_grams(docs: DataFrame, min_count: int = MIN_COUNT, bits: int = BITS) -
             at = hashes & np.uint64(bits - 1)
             return (known[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-        for batch in portions(batches):
+        for batch in portions(batches, size=PORTION):
             w = _Words(batch)
             goes_on = w.follows & frequent(w.pair)
             starts = np.flatnonzero(frequent(w.single))
