@@ -19,12 +19,12 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from xxhash import xxh3_64_intdigest
 
 from terrastat.llm.arrays import portions, split_words
 from terrastat.runtime import new_run_folder
@@ -36,13 +36,17 @@ TOP = 2000
 #: Bits of the map of frequent pairs that every task gets (16 MB); collisions grow with the pairs, results don't change.
 BITS = 1 << 27
 #: Bytes of text whose words a task takes apart at a time; they need some forty times as much.
-PORTION = 4 << 20
+PORTION = 1 << 20
 #: Bits in one row of Spark's bitmap functions.
 ROW_BITS = 1 << 15
 
 PIECE_ENDS = r"[.,;:!?\x0A-\x0D]+"
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
+
+
 class _Words:
     """The words of a batch of ``(lang, text)`` rows in reading order, as
     numbers of distinct words, with their hashes and where words follow each
@@ -62,16 +66,20 @@ class _Words:
         self.langs = pc.fill_null(batch.column(0), "und").dictionary_encode()
         self.lang = np.asarray(self.langs.indices, np.int64)[row]
         self.follows = np.append(piece[1:] == piece[:-1], False) if len(piece) else np.zeros(0, bool)
-        hashes = pd.util.hash_array(self.words.to_numpy(zero_copy_only=False), categorize=False)
-        lang_hashes = pd.util.hash_array(self.langs.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-        self.single = hashes[self.number] ^ lang_hashes[self.lang]
+        self.single = _hashes(self.words)[self.number] ^ _hashes(self.langs.dictionary)[self.lang]
         after = np.roll(self.single, -1)
         self.pair = (self.single * np.uint64(0x9E3779B97F4A7C15)) ^ (after + (after >> np.uint64(29)))
 
 
-def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
+    """The words of all rows, portion by portion; Arrow's memory goes back to the system in between."""
     for batch in portions(batches, size=PORTION):
-        w = _Words(batch)
+        yield _Words(batch)
+        pa.default_memory_pool().release_unused()
+
+
+def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for w in _read(batches):
         keys, n = np.unique(np.concatenate([w.single, w.pair[w.follows]]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
@@ -103,8 +111,7 @@ def count_grams(docs: DataFrame, min_count: int = MIN_COUNT, bits: int = BITS) -
             at = hashes & np.uint64(bits - 1)
             return (known[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-        for batch in portions(batches, size=PORTION):
-            w = _Words(batch)
+        for w in _read(batches):
             goes_on = w.follows & frequent(w.pair)
             starts = np.flatnonzero(frequent(w.single))
             columns, alive = [w.number[starts]], np.ones(len(starts), bool)
