@@ -37,6 +37,8 @@ TOP = 2000
 BITS = 1 << 27
 #: Bytes of text whose words a task takes apart at a time; they need some forty times as much.
 PORTION = 1 << 20
+#: Bits of the hashes that are counted: enough to tell a trillion pairs apart, and three bytes less to shuffle than 64.
+HASH_BITS = 40
 #: Bits in one row of Spark's bitmap functions.
 ROW_BITS = 1 << 15
 
@@ -80,7 +82,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
 
 def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for w in _read(batches):
-        keys, n = np.unique(np.concatenate([w.single, w.pair[w.follows]]), return_counts=True)
+        hashes = np.concatenate([w.single, w.pair[w.follows]]) & np.uint64((1 << HASH_BITS) - 1)
+        keys, n = np.unique(hashes, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
