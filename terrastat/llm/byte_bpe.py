@@ -4,8 +4,8 @@ The BPE encoding of a string ends in one token, and what stands before that
 token is the encoding of the shorter prefix.  So a table of the last token of
 every prefix holds the encodings of all prefixes at once.  The last token of a
 prefix is the only vocabulary token that ends there and would stay apart from
-the last token before it.  Appending bytes extends the table; after an edit
-only the part from the edit on is built again.
+the last token before it.  Appending bytes extends the table; after an edit it
+is built again from there until the old tokens fit once more.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from terrastat.sources.catalog import read_table
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 NEVER = float("inf")
 PAIRS_KEPT = 300_000
+#: Bytes of text that are encoded and decoded at a time.
+PORTION = 4 << 20
 
 
 def default_ranks() -> str:
@@ -116,10 +118,14 @@ class Prefixes:
         self.append(data)
 
     def append(self, more: bytes) -> None:
-        data = self.data = self.data + more
-        bpe, last = self.bpe, self.last
+        self.data += more
+        self._extend(len(self.data))
+
+    def _extend(self, length: int) -> None:
+        """Find the last tokens of all prefixes up to ``length`` bytes."""
+        bpe, last, data = self.bpe, self.last, self.data
         ranks, apart, longest = bpe.ranks, bpe.apart, bpe.longest
-        for end in range(len(last), len(data) + 1):
+        for end in range(len(last), length + 1):
             for start in range(end - 1, max(-1, end - longest - 1), -1):
                 token = data[start:end]
                 if token not in ranks:
@@ -137,11 +143,23 @@ class Prefixes:
                 raise ValueError(f"no token of the vocabulary ends at byte {end}")
 
     def replace(self, start: int, stop: int, new: bytes) -> None:
-        """Put ``new`` in place of ``[start, stop)``; prefixes up to ``start`` stay."""
-        rest = self.data[stop:]
-        self.data = self.data[:start]
+        """Put ``new`` in place of ``[start, stop)``.
+
+        A last token depends on the bytes and last tokens that one token can
+        reach back to.  So once that many after the edit are the old ones, all
+        that follow are, too.
+        """
+        old, reach = self.last[stop + 1 :], self.bpe.longest
+        self.data = self.data[:start] + new + self.data[stop:]
         del self.last[start + 1 :]
-        self.append(new + rest)
+        first = start + len(new)
+        self._extend(first)
+        for done in range(reach, len(old), reach):
+            self._extend(first + done)
+            if self.last[-reach:] == old[done - reach : done]:
+                self.last += old[done:]
+                return
+        self._extend(len(self.data))
 
     def ids(self, end: int | None = None) -> list[int]:
         """The encoding of the first ``end`` bytes, all by default."""
@@ -168,6 +186,36 @@ def _codes(path: str) -> ChunkCodes:
     return ChunkCodes(encode, limit=250_000)
 
 
+def _encode(batch: pa.RecordBatch, ranks: str) -> pa.ListArray:
+    """Ids of each row's words (column 1)."""
+    words = batch.column(1)
+    bounds = np.asarray(words.offsets, dtype=np.int64)
+    ids, ends = _codes(ranks).gather(words.flatten().dictionary_encode(), bounds - bounds[0])
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
+
+
+@lru_cache(maxsize=2)
+def _tokens(path: str) -> pa.Array:
+    bytes_of = ByteBpe.from_file(path).bytes_of
+    return pa.array([bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)], pa.large_binary())
+
+
+def _decode(ids: pa.ListArray, ranks: str) -> pa.Array:
+    """The bytes of each row's ids."""
+    bounds = np.asarray(ids.offsets, dtype=np.int64)
+    found = _tokens(ranks).take(ids.flatten())
+    _, ends, data = found.buffers()
+    ends = np.frombuffer(ends, np.int64, len(found) + 1)[bounds - bounds[0]]
+    data = memoryview(data) if data else b""
+    return pa.array([data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())
+
+
+def _words(docs: DataFrame) -> DataFrame:
+    # White space and the word after it are split alike alone and in the text.
+    words = F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(r"(?U)\s*\S+|\s+"), F.lit(0))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("words"))
+
+
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """``doc_id`` and token ``ids`` (an array) of every row of ``docs``.
 
@@ -176,45 +224,40 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = _codes(ranks)
         for batch in portions(batches):
-            words = batch.column(1)
-            bounds = np.asarray(words.offsets, dtype=np.int64)
-            ids, ends = codes.gather(words.flatten().dictionary_encode(), bounds - bounds[0])
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _encode(batch, ranks)], ["doc_id", "ids"])
 
-    # White space and the word after it are split alike alone and in the text.
-    words = F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(r"(?U)\s*\S+|\s+"), F.lit(0))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("words")).mapInArrow(
-        encoded, "doc_id long, ids array<int>"
-    )
+    return _words(docs).mapInArrow(encoded, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` bytes of encoded documents; null ids give no bytes."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = ByteBpe.from_file(ranks).bytes_of
-        tokens = pa.array([bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)], pa.large_binary())
         for batch in portions(batches):
             ids = batch.column(1)
-            bounds = np.asarray(ids.offsets, dtype=np.int64)
-            found = tokens.take(ids.flatten())
-            _, ends, data = found.buffers()
-            ends = np.frombuffer(ends, np.int64, len(found) + 1)[bounds - bounds[0]]
-            data = memoryview(data) if data else b""
-            texts = pa.array([data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, texts], ["doc_id", "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, _decode(ids, ranks)], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, decoded binary")
 
 
+def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
+    """``encode_documents`` and ``decode_documents`` in one pass, so that each
+    task needs one Python worker with one vocabulary, and not two."""
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, size=PORTION):
+            ids = _encode(batch, ranks)
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, _decode(ids, ranks)], ["doc_id", "ids", "decoded"])
+            del ids
+            pa.default_memory_pool().release_unused()
+
+    return _words(docs).mapInArrow(both, "doc_id long, ids array<int>, decoded binary")
+
+
 def document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the ids of every document and of the bytes they decode to."""
-    ranks = default_ranks()
-    encoded = encode_documents(read_table(spark, folder, "documents"), ranks)
-    return decode_documents(encoded, ranks).select(
+    return round_trip(read_table(spark, folder, "documents"), default_ranks()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

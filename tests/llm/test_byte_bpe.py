@@ -5,7 +5,7 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from terrastat.llm.byte_bpe import SPLIT, ByteBpe, Prefixes, decode_documents, default_ranks, encode_documents
+from terrastat.llm.byte_bpe import SPLIT, ByteBpe, Prefixes, decode_documents, default_ranks, encode_documents, round_trip
 from tests.llm.samples import DOCUMENTS, TEXTS, documents
 
 
@@ -45,6 +45,17 @@ def test_appends_and_edits_equal_a_fresh_encoding(bpe):
         assert prefixes.ids() == Prefixes(bpe, old[:start] + b"edit" + old[stop:] + new).ids()
 
 
+def test_an_edit_leaves_the_far_rest_alone(bpe, monkeypatch):
+    text = " the other words of a long text, 2 of them é".encode() * 300
+    prefixes = Prefixes(bpe, text)
+    built = []
+    extend = Prefixes._extend
+    monkeypatch.setattr(Prefixes, "_extend", lambda self, length: (built.append(length), extend(self, length)))
+    prefixes.replace(10, 12, b"xyz")
+    assert max(built) < 10 * bpe.longest < len(text)
+    assert prefixes.ids() == Prefixes(bpe, text[:10] + b"xyz" + text[12:]).ids()
+
+
 def test_documents_round_trip(spark, reference):
     texts = [*TEXTS, "two  spaces \n and\n\n  lines ", "a  b", "end  "]
     encoded = encode_documents(documents(spark, texts).withColumn("ids", F.lit("clash")), default_ranks())
@@ -53,4 +64,5 @@ def test_documents_round_trip(spark, reference):
     for i, text in enumerate(texts, 1):
         assert got[i].ids == reference.encode_ordinary(text or "")
         assert bytes(got[i].decoded) == (text or "").encode()
+    assert {r.doc_id: r for r in round_trip(documents(spark, texts), default_ranks()).collect()} == got
     assert encode_documents(spark.createDataFrame([], DOCUMENTS), default_ranks()).count() == 0
