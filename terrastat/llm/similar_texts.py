@@ -30,8 +30,8 @@ from terrastat.sources.catalog import read_table
 SHINGLE_WORDS, SIMILARITY, RECALL = 5, 0.8, 0.9999
 #: Texts in a bucket before it is split by another token, and texts compared with as many in one go.
 SPLIT_FROM, TILE = 200, 1_000
-#: Token columns of a comparison held at once.
-COLUMNS = 4_096
+#: Tokens of a comparison, and columns of its matrix of sets and tokens, held at once.
+TOKENS, COLUMNS = 200_000, 1_024
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,21 +72,39 @@ def chosen_paths(shingles: np.ndarray, bounds: np.ndarray, runs: int) -> tuple[n
     return first, second
 
 
-def compare(sets: list[np.ndarray], similarity: float) -> np.ndarray:
-    """Which of the (sorted, distinct) sets are similar: a symmetric matrix."""
-    sizes = np.array([len(s) for s in sets])
-    tokens, column, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    shared = found[column] > 1
-    place = np.cumsum(found > 1) - 1
-    row, column = row[shared], place[column[shared]]
+def common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets share; each is sorted and distinct.
+
+    The range of values is gone through in stretches, so memory is bounded by
+    the square of the number of sets and not by their sizes.
+    """
     both = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
-        part = (column >= start) & (column < start + COLUMNS)
-        members = np.zeros((len(sets), min(COLUMNS, int(column.max()) + 1 - start)), np.float32)
-        members[row[part], column[part] - start] = 1
-        both += members @ members.T
-    similar = both >= similarity * (sizes[:, None] + sizes[None, :] - both) - 1e-4
+    stretches = sum(map(len, sets)) // TOKENS + 1
+    edges = np.linspace(0, 1 << 32, stretches + 1)
+    cuts = np.array([np.searchsorted(s, edges) for s in sets])
+    for start, stop in zip(cuts.T[:-1], cuts.T[1:]):
+        parts = [s[a:b] for s, a, b in zip(sets, start, stop)]
+        _, column, found = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sets)), stop - start)
+        shared = found[column] > 1
+        row, column = row[shared], (np.cumsum(found > 1) - 1)[column[shared]]
+        for first in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+            part = (column >= first) & (column < first + COLUMNS)
+            members = np.zeros((len(sets), COLUMNS), np.float32)
+            members[row[part], column[part] - first] = 1
+            both += members @ members.T
+    return both
+
+
+def compare(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which of the sets are similar: a symmetric matrix."""
+    both = common(sets)
+    sizes = np.array([len(s) for s in sets], np.float32)
+    least = sizes[:, None] + sizes[None, :]
+    least -= both
+    least *= np.float32(similarity)
+    least -= np.float32(1e-4)
+    similar = both >= least
     np.fill_diagonal(similar, False)
     return similar
 
@@ -146,17 +164,14 @@ def links_in_buckets(docs: DataFrame, members: DataFrame, similarity: float = SI
                 return
             bucket, low, high = key
             root = roots(similar)
-            a, b = np.nonzero(np.triu(similar))
-            counts = np.zeros(len(nodes), np.int64)
-            for i, j in zip(a.tolist(), b.tolist()):
-                block_i, all_i, _ = group[nodes[i]]
-                block_j, all_j, _ = group[nodes[j]]
-                if low != high and block_i == block_j:
-                    continue
-                others = set(all_j)
-                if next(x for x in all_i if x in others) == bucket:
-                    counts[i] += 1
-                    counts[j] += 1
+            # A pair counts here unless it met in a bucket before, or another tile has both texts.
+            before = [group[n][1][: group[n][1].index(bucket)] for n in nodes]
+            numbers = {b: i for i, b in enumerate(sorted(set().union(*before)))}
+            similar &= common([np.sort(np.array([numbers[b] for b in x], np.uint32)) for x in before]) == 0
+            if low != high:
+                block = np.array([group[n][0] for n in nodes])
+                similar &= block[:, None] != block[None, :]
+            counts = similar.sum(axis=1)
             yield from zip(nodes, [nodes[r] for r in root], counts.tolist())
 
         def all_links() -> Iterator[tuple[str, str, int]]:
