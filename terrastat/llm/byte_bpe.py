@@ -26,9 +26,8 @@ from terrastat.sources.catalog import read_table
 #: How the tokenizer splits a text; merges never cross these parts.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 NEVER = float("inf")
-PAIRS_KEPT = 300_000
-#: Bytes of text that are encoded and decoded at a time.
-PORTION = 4 << 20
+#: Pairs of tokens and chunks of text whose results a worker remembers.
+PAIRS_KEPT, CHUNKS_KEPT = 1_000_000, 600_000
 
 
 def default_ranks() -> str:
@@ -183,7 +182,7 @@ def _codes(path: str) -> ChunkCodes:
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum())), lengths
 
-    return ChunkCodes(encode, limit=250_000)
+    return ChunkCodes(encode, limit=CHUNKS_KEPT)
 
 
 def _encode(batch: pa.RecordBatch, ranks: str) -> pa.ListArray:
@@ -246,7 +245,7 @@ def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
     task needs one Python worker with one vocabulary, and not two."""
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, size=PORTION):
+        for batch in portions(batches):
             ids = _encode(batch, ranks)
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, _decode(ids, ranks)], ["doc_id", "ids", "decoded"])
             del ids
