@@ -33,6 +33,9 @@ START, SYSTEM, USER, PAIRS = range(4)
 SHIFTS = {START: {"s": SYSTEM, "u": USER}, SYSTEM: {"u": USER}, USER: {"a": PAIRS}, PAIRS: {"u": USER}}
 #: The one role that an edit can give a turn there.
 NEEDED = {START: "user", SYSTEM: "user", USER: "assistant", PAIRS: "user"}
+#: A stack this much dearer than the cheapest never wins: two insertions bring that one to pairs or an open user turn,
+#: and all that a fresh start can do besides is keep a system turn instead of deleting it.
+HOPELESS = 2 * INSERT + DELETE
 #: Turns that wait for all stacks to agree before agreement is looked for.
 WAITING = 1000
 
@@ -68,8 +71,8 @@ def advance(tops: Tops, initial: str, must_go: bool, truncated: bool) -> tuple[i
         for after, total, action in actions:
             found = (total, parent, inserted + action)
             best[after] = min(best.get(after, found), found)
-    ordered = sorted(best.items(), key=lambda item: item[1][1:])
-    least = min(cost for _, (cost, _, _) in ordered)
+    least = min(cost for cost, _, _ in best.values())
+    ordered = sorted(((s, f) for s, f in best.items() if f[0] <= least + HOPELESS), key=lambda item: item[1][1:])
     return least, tuple((state, cost - least) for state, (cost, _, _) in ordered), tuple(found[1:] for _, found in ordered)
 
 
