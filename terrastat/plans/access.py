@@ -14,6 +14,8 @@ from terrastat.plans.indicators import (
     POPULATION,
     POPULATION_SQL,
     current_values,
+    latest_values,
+    trend_slopes,
 )
 from terrastat.plans.names import debt_distress, income_levels
 from terrastat.plans.outlook import (
@@ -110,6 +112,36 @@ def access_by_income(obs: DataFrame, countries: DataFrame, income: DataFrame) ->
     )
 
 
+SERVICES = {ELECTRICITY: "electricity", COOKING: "cooking"}
+
+
+def access_outlook(
+    current: DataFrame, countries: DataFrame, prospects: DataFrame, target: int = 2030, last_year: int = 2100
+) -> DataFrame:
+    """Access in the ``target`` year on a straight line through the latest
+    value with the slope of the trend since 2000, and the first year up to
+    ``last_year`` in which that line reaches everyone."""
+    known = latest_values(current).withColumnsRenamed({"year": "latest_year", "value": "latest_access"})
+    rows = trend_slopes(current, countries).select("iso_code", "indicator", "slope").join(known, ["iso_code", "indicator"])
+    people = prospects.where((F.col("variant") == "Medium") & (F.col("time") == target)).groupBy("loc_id").agg(
+        (F.max("tpopulation1jan") * F.lit(1000.0)).alias("_people")
+    )
+    codes = countries.select(F.col("iso3").alias("iso_code"), F.col("iso_numeric").alias("loc_id"))
+    rows = rows.join(codes.join(people, "loc_id").select("iso_code", "_people"), "iso_code", "left")
+
+    def line(year: Column) -> Column:
+        return F.col("latest_access") + F.col("slope") * (year - F.col("latest_year"))
+
+    service = F.create_map(*[F.lit(x) for pair in SERVICES.items() for x in pair])[F.col("indicator")]
+    access = F.greatest(F.lit(0.0), F.least(F.lit(100.0), line(F.lit(target))))
+    reached = F.filter(F.sequence("latest_year", F.lit(last_year)), lambda year: line(year) >= 100)
+    return rows.select(
+        "iso_code", service.alias("service"), "latest_year", "latest_access", "slope", access.alias(f"access_{target}"),
+        F.get(reached, F.lit(0)).alias("universal_year"), F.col("_people").alias(f"population_{target}"),
+        (F.col("_people") * (F.lit(100.0) - access) / F.lit(100.0)).alias(f"without_access_{target}"),
+    )
+
+
 # -------------------------------------------------------------------- jobs
 
 
@@ -146,6 +178,13 @@ def country_profile(spark: SparkSession, folder: str, current: str | None = None
     return profile_table(t.current_source(), t.countries, t.economic_outlook, t.income_classes, t.debt_grid)
 
 
+def universal_access_2030(spark: SparkSession, folder: str, current: str | None = None) -> DataFrame:
+    """People who will still lack electricity or clean cooking in 2030 at the present pace."""
+    t = Tables(spark, folder, current)
+    values = current_values(t.current_source(), list(SERVICES))
+    return access_outlook(values, t.countries, t.population_prospects)
+
+
 # ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 _ROUND2 = "round_even({x} * 100, 0) / 100"
@@ -186,3 +225,22 @@ SELECT income_level, count(*)::BIGINT AS countries, sum(population) AS populatio
   sum(cooking * population) / nullif(sum(CASE WHEN cooking IS NOT NULL THEN population END), 0) AS cooking
 FROM r GROUP BY income_level
 """
+
+UNIVERSAL_ACCESS_2030_SQL = POPULATION_SQL + """,
+trend AS (
+  SELECT iso_code, indicator, regr_slope(value, year::DOUBLE) AS slope FROM current
+  WHERE value IS NOT NULL AND year BETWEEN 2000 AND 2022 AND iso_code IN (SELECT iso3 FROM countries)
+    AND indicator IN ('EG.ELC.ACCS.ZS', 'EG.CFT.ACCS.ZS')
+  GROUP BY iso_code, indicator HAVING count(DISTINCT year) >= 2),
+people AS (
+  SELECT iso3 AS iso_code, max(tpopulation1jan) * 1000 AS people FROM population_prospects JOIN countries ON loc_id = iso_numeric
+  WHERE variant = 'Medium' AND time = 2030 GROUP BY iso3),
+o AS (
+  SELECT *, greatest(0, least(100, value + slope * (2030 - year))) AS access
+  FROM trend JOIN latest USING (iso_code, indicator) LEFT JOIN people USING (iso_code))
+SELECT iso_code, CASE indicator WHEN 'EG.ELC.ACCS.ZS' THEN 'electricity' ELSE 'cooking' END AS service, year AS latest_year,
+  value AS latest_access, slope, access AS access_2030,
+  (SELECT min(y) FROM range(1960, 2101) t(y) WHERE y >= o.year AND o.value + o.slope * (y - o.year) >= 100)::INT AS universal_year,
+  people AS population_2030, people * (100 - access) / 100 AS without_access_2030
+FROM o
+"""

@@ -195,6 +195,23 @@ def recovery_time(records: DataFrame, countries: DataFrame, types: Sequence[str]
     )
 
 
+def hotspots(records: DataFrame, countries: DataFrame, types: Sequence[str] = CLIMATE_TYPES) -> DataFrame:
+    """Places named in records' locations, with the records that name them.
+
+    A location lists places between commas and semicolons.  A place is
+    compared without regard to case and white space, and counts once a record.
+    """
+    rows = records.where(F.col("disaster_type").isin(list(types)) & F.col("location").isNotNull()).select(
+        "dis_no", F.col("iso").alias("iso_code"), "year", "location"
+    )
+    spaced = F.lower(F.regexp_replace("location", r"[\s\x0B\p{Z}]+", " "))
+    places = F.array_distinct(F.transform(F.split(spaced, "[,;]"), lambda part: F.trim(part)))
+    named = keep_countries(rows, countries).distinct().select("iso_code", "year", F.explode(places).alias("place"))
+    return named.where(F.col("place") != "").groupBy("iso_code", "place").agg(
+        F.count(F.lit(1)).alias("events"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+
+
 def late_entries(records: DataFrame, min_lag_days: int = 365) -> DataFrame:
     """Records entered more than ``min_lag_days`` after the event began."""
     rows = distinct_records(
@@ -322,6 +339,12 @@ def disaster_recovery_time(spark: SparkSession, folder: str) -> DataFrame:
     return recovery_time(t.disaster_records, t.countries)
 
 
+def disaster_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Places within countries that climate disasters strike again and again."""
+    t = Tables(spark, folder)
+    return hotspots(t.disaster_records, t.countries)
+
+
 # ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 _CLIMATE_ROWS = """,
@@ -396,3 +419,14 @@ g AS (SELECT *, month - lag(month) OVER (PARTITION BY iso_code ORDER BY month, d
 SELECT iso_code, (floor(start_year / 10) * 10)::INT AS decade, count(*) AS events, avg(gap) AS mean_gap_months
 FROM g GROUP BY ALL
 """
+
+DISASTER_HOTSPOTS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT dis_no, iso AS iso_code, year, location FROM disaster_records
+  WHERE disaster_type IN ('Drought', 'Storm', 'Flood') AND iso IN (SELECT iso3 FROM countries)),
+parts AS (SELECT dis_no, iso_code, year, unnest(string_split(replace(location, ';', ','), ',')) AS part FROM r),
+p AS (
+  SELECT DISTINCT dis_no, iso_code, year, lower(trim(regexp_replace(part, '[\s\x0B\pZ]+', ' ', 'g'))) AS place FROM parts)
+SELECT iso_code, place, count(*) AS events, min(year) AS first_year, max(year) AS last_year
+FROM p WHERE place <> '' GROUP BY iso_code, place
+"""

@@ -8,8 +8,10 @@ code.  Latest values are taken per measure independently, so one row of
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastat.functions.numeric import share_pct
@@ -130,6 +132,38 @@ def cumulative_emissions(panel: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def decade_drivers(panel: DataFrame, countries: DataFrame, first: int = 1970, last: int = 2020) -> DataFrame:
+    """Each decade's change in a country's emissions, split by cause.
+
+    Emissions are people x output per person x energy per output x emissions
+    per energy.  The logarithmic mean Divisia method gives each factor its
+    share of the change, and the shares add up to it.  A decade needs all
+    measures above 0 in one row of its first and one of its last year.
+    """
+    measures = ["co2", "population", "gdp", "primary_energy_consumption"]
+    rows = panel.where(F.col("year").isin(list(range(first, last + 1, 10)))).select("iso_code", "year", *measures)
+    points = keep_countries(rows, countries).groupBy("iso_code", "year").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.max(m).alias(m) for m in measures]
+    )
+    known = points.where((F.col("_rows") == 1) & reduce(and_, [F.col(m) > 0 for m in measures]))
+    later = F.lead(F.struct("year", *measures)).over(Window.partitionBy("iso_code").orderBy("year"))
+    pairs = known.withColumn("_later", later).where(F.col("_later.year") == F.col("year") + 10)
+
+    def growth(over: str, under: str | None = None) -> Column:
+        ratio = F.col(f"_later.{over}") / F.col(over)
+        return F.ln(ratio if under is None else ratio / (F.col(f"_later.{under}") / F.col(under)))
+
+    change = F.col("_later.co2") - F.col("co2")
+    mean = F.coalesce(F.try_divide(change, growth("co2")), F.col("co2"))
+    return pairs.select(
+        "iso_code", F.col("year").alias("from_year"), change.alias("co2_change"),
+        (mean * growth("population")).alias("population_effect"),
+        (mean * growth("gdp", "population")).alias("income_effect"),
+        (mean * growth("primary_energy_consumption", "gdp")).alias("energy_effect"),
+        (mean * growth("co2", "primary_energy_consumption")).alias("carbon_effect"),
+    )
+
+
 # -------------------------------------------------------------------- jobs
 
 
@@ -174,6 +208,12 @@ def cumulative_emissions_share(spark: SparkSession, folder: str) -> DataFrame:
     return cumulative_emissions(t.owid_panel, t.countries)
 
 
+def emissions_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why emissions rose or fell: people, output, energy use or dirtier energy, per country and decade."""
+    t = Tables(spark, folder)
+    return decade_drivers(t.owid_panel, t.countries)
+
+
 # ---------------------------------------- the same results in SQL (DuckDB), for tests
 
 CUMULATIVE_EMISSIONS_SHARE_SQL = """
@@ -238,3 +278,20 @@ FROM owid_panel WHERE country IN ('Africa', 'Asia', 'Europe', 'North America', '
   AND year >= 1800
 GROUP BY year ORDER BY year
 """
+
+EMISSIONS_DRIVERS_SQL = """
+WITH p AS (
+  SELECT iso_code, year, co2 AS c, population AS p, gdp AS g, primary_energy_consumption AS e FROM owid_panel
+  WHERE iso_code IN (SELECT iso3 FROM countries)
+  QUALIFY count(*) OVER (PARTITION BY iso_code, year) = 1),
+k AS (SELECT * FROM p WHERE c > 0 AND p > 0 AND g > 0 AND e > 0),
+d AS (
+  SELECT a.*, b.c AS c1, b.p AS p1, b.g AS g1, b.e AS e1,
+    CASE WHEN b.c = a.c THEN a.c ELSE (b.c - a.c) / ln(b.c / a.c) END AS l
+  FROM k a JOIN k b ON a.iso_code = b.iso_code AND b.year = a.year + 10
+  WHERE a.year IN (1970, 1980, 1990, 2000, 2010))
+SELECT iso_code, year AS from_year, c1 - c AS co2_change, l * ln(p1 / p) AS population_effect,
+  l * ln((g1 / p1) / (g / p)) AS income_effect, l * ln((e1 / g1) / (e / g)) AS energy_effect,
+  l * ln((c1 / e1) / (c / e)) AS carbon_effect
+FROM d
+"""

@@ -58,17 +58,24 @@ def read_current(
 ) -> DataFrame:
     """The current table (as of the versions older than ``before``), for the
     given ``series`` only when asked: other series are not read at all."""
+    return tag_current(read_series(spark, table, SNAPSHOT_SCHEMA, before, series).select(*SNAPSHOT_COLUMNS))
+
+
+def read_series(
+    spark: SparkSession, table: str, schema: str, before: int | None = None, series: Sequence[str] | None = None
+) -> DataFrame:
+    """Each series' rows from the newest committed version that has it."""
     parts = current_partitions(spark, table, before, series)
     if not parts:
-        return tag_current(spark.createDataFrame([], SNAPSHOT_SCHEMA))
+        return spark.createDataFrame([], schema)
     by_version: dict[str, list[str]] = {}
     for path in parts.values():
         by_version.setdefault(path.rsplit("/indicator=", 1)[0], []).append(path)
     out = None
     for base, paths in sorted(by_version.items()):
-        part = spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", base).parquet(*paths)
+        part = spark.read.schema(schema).option("basePath", base).parquet(*paths)
         out = part if out is None else out.unionByName(part)
-    return tag_current(out.select(*SNAPSHOT_COLUMNS))
+    return out
 
 
 def tag_current(df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from terrastat.plans import access, adaptation, country_years, disasters, energy, forest, indicators, minerals, names, outlook, population, temperature
+from terrastat.plans import access, adaptation, burden, country_years, disasters, energy, forest, history, indicators, minerals, names, outlook, population, temperature
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -66,6 +66,13 @@ CASES = [
     (energy.cumulative_emissions_share, energy.CUMULATIVE_EMISSIONS_SHARE_SQL),
     (indicators.changes_since_release, indicators.CHANGES_SINCE_RELEASE_SQL),
     (disasters.disaster_recovery_time, disasters.DISASTER_RECOVERY_TIME_SQL),
+    (disasters.disaster_hotspots, disasters.DISASTER_HOTSPOTS_SQL),
+    (energy.emissions_drivers, energy.EMISSIONS_DRIVERS_SQL),
+    (access.universal_access_2030, access.UNIVERSAL_ACCESS_2030_SQL),
+    (burden.emissions_and_harm_by_income, burden.EMISSIONS_AND_HARM_BY_INCOME_SQL),
+    (burden.vulnerability_correlates, burden.VULNERABILITY_CORRELATES_SQL),
+    (burden.disaster_losses_by_decade, burden.DISASTER_LOSSES_BY_DECADE_SQL),
+    (history.indicator_history, history.INDICATOR_HISTORY_SQL),
 ]
 
 # Jobs on series that only the largest tables have, with a column that must hold values there.
@@ -75,6 +82,7 @@ LARGE = [
     (access.electricity_cooking, access.ELECTRICITY_COOKING_SQL, None),
     (indicators.electricity_access_gap, indicators.ELECTRICITY_ACCESS_GAP_SQL, "without_access"),
     (country_years.country_year_panel, country_years.COUNTRY_YEAR_PANEL_SQL, "cooking"),
+    (access.universal_access_2030, access.UNIVERSAL_ACCESS_2030_SQL, "without_access_2030"),
 ]
 
 
