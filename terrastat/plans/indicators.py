@@ -130,47 +130,19 @@ def coverage(obs: DataFrame, current: DataFrame, countries: DataFrame) -> DataFr
     )
 
 
-def revisions(obs: DataFrame, split_by: str = "month") -> DataFrame:
+def revisions(obs: DataFrame) -> DataFrame:
     """Each change of value between consecutive pulls of one (entity, series, year).
 
-    Pulls are ordered by retrieval time, then pull id.  A key pulled very
-    often would put all its rows in one window task, so each key's rows are
-    split by retrieval period (``split_by``, a ``date_trunc`` unit):
-
-    * inside a period, consecutive pairs come from one window over
-      (key, period), after copies of a row collapse in a map-side aggregate;
-    * across periods, each period's first and last pull come from a
-      min/max aggregate (combined map side, one row per period), and each
-      first pull is paired with the previous period's last pull.
+    Pulls are ordered by retrieval time, then pull id.  Rows are shuffled
+    once, by key: dropping the copies and the window keep that partitioning.
     """
-    rows = obs.select(*KEY, "value", "retrieved_at", "pull_id").withColumn(
-        "_seg", F.date_trunc(split_by, F.col("retrieved_at"))
-    )
-    w = Window.partitionBy(*KEY, "_seg").orderBy("retrieved_at", "pull_id")
-    inner = (
-        rows.distinct()
-        .select(
-            "*",
-            F.lag("value").over(w).alias("old_value"),
-            F.lag("pull_id").over(w).alias("old_pull_id"),
-            F.row_number().over(w).alias("_pos"),
-        )
-        .where(F.col("_pos") > 1)
-        .select(*KEY, "value", "retrieved_at", "pull_id", "old_value", "old_pull_id")
-    )
-    pull = F.struct("retrieved_at", "pull_id", "value")
-    ends = rows.groupBy(*KEY, "_seg").agg(F.min(pull).alias("_first"), F.max(pull).alias("_last"))
-    prev = F.lag("_last").over(Window.partitionBy(*KEY).orderBy("_seg"))
-    across = ends.select(*KEY, "_first", prev.alias("_prev")).where(F.col("_prev").isNotNull()).select(
-        *KEY,
-        F.col("_first.value").alias("value"),
-        F.col("_first.retrieved_at").alias("retrieved_at"),
-        F.col("_first.pull_id").alias("pull_id"),
-        F.col("_prev.value").alias("old_value"),
-        F.col("_prev.pull_id").alias("old_pull_id"),
+    rows = obs.select(*KEY, "value", "retrieved_at", "pull_id").repartition(*KEY).distinct()
+    w = Window.partitionBy(*KEY).orderBy("retrieved_at", "pull_id")
+    pairs = rows.select(
+        "*", F.lag("value").over(w).alias("old_value"), F.lag("pull_id").over(w).alias("old_pull_id"),
+        F.row_number().over(w).alias("_pos"),
     )
-    pairs = inner.unionByName(across)
-    changed = ~F.col("old_value").eqNullSafe(F.col("value"))
+    changed = (F.col("_pos") > 1) & ~F.col("old_value").eqNullSafe(F.col("value"))
     return pairs.where(changed).select(
         *KEY,
         F.col("old_pull_id").cast("long").alias("old_pull_id"),

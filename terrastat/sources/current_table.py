@@ -53,6 +53,11 @@ def current_partitions(
     return {part: path for part, (_, path) in best.items()}
 
 
+def touched_series(rows: DataFrame) -> list[str | None]:
+    """The series that have rows, for reading and writing only those."""
+    return [r.indicator for r in rows.select("indicator").distinct().collect()]
+
+
 def read_current(
     spark: SparkSession, table: str, before: int | None = None, series: Sequence[str] | None = None
 ) -> DataFrame:
@@ -94,7 +99,9 @@ def is_current(df: DataFrame) -> bool:
     return "pull_id" in df.columns and bool(df.schema["pull_id"].metadata.get(CURRENT_TAG))
 
 
-def escape_partition(value: str) -> str:
+def escape_partition(value: str | None) -> str:
     """A value as it appears in a partition folder name (Hive-style escaping)."""
+    if not value:
+        return "__HIVE_DEFAULT_PARTITION__"
     specials = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(32)}
     return "".join(f"%{ord(ch):02X}" if ch in specials else ch for ch in value)

@@ -34,6 +34,11 @@ def test_late_pull_splits_a_period_and_reruns_change_nothing(spark, scratch):
     assert [periods(history.add_pulls(spark, scratch, late)) for _ in range(2)] == [want, want]
 
 
+def test_pulls_without_a_series_keep_their_history(spark, scratch):
+    history.add_pulls(spark, scratch, pulls(spark, [(1, 1, 5.0)], None))
+    assert periods(history.add_pulls(spark, scratch, pulls(spark, [(2, 2, 6.0)], None))) == [(1, 5.0, 2), (2, 6.0, None)]
+
+
 def test_only_the_greatest_pull_of_a_moment_counts(spark, scratch):
     rows = [(2, 1, None), (1, 1, 5.0), (4, 2, None), (3, 2, 6.0)]
     assert periods(history.add_pulls(spark, scratch, pulls(spark, rows))) == [(1, None, None)]

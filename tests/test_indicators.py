@@ -33,13 +33,11 @@ def _rows(seed=1, n=400):
     return rows + rows[:50]  # some rows land twice
 
 
-def test_revisions_match_brute_force_across_periods(spark):
+def test_revisions_match_brute_force(spark):
     rows = _rows()
-    df = spark.createDataFrame(rows, OBS)
+    got = [tuple(r) for r in revisions(spark.createDataFrame(rows, OBS)).collect()]
     want = _brute_revisions(rows)
-    for unit in ("month", "day", "year"):
-        got = {tuple(r) for r in revisions(df, split_by=unit).collect()}
-        assert got == want, unit
+    assert len(got) == len(want) and set(got) == want
 
 
 def test_tied_newest_values(spark):
