@@ -13,12 +13,15 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.plans import access, adaptation, disasters, energy, forest, minerals, population, temperature
-from terrastat.runtime import job_folder
+from terrastat.plans.indicators import COOKING, ELECTRICITY, FOREST, POPULATION
+from terrastat.plans.landing import write_current_table
+from terrastat.runtime import job_folder, new_run_folder
 from terrastat.sources.sinks import write_csv
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -36,6 +39,10 @@ CHARTS: tuple[tuple[str, Job], ...] = (
     ("forest_area", forest.forest_area),
 )
 
+# Charts that use current indicator values, and the series they use.
+INDICATOR_CHARTS = ("climate_events", "adaptation_ranking", "electricity_cooking", "forest_area")
+CHART_SERIES = (POPULATION, FOREST, ELECTRICITY, COOKING)
+
 RUN_LOG_SCHEMA = "run_id string, finished_at timestamp_ntz, analyses int"
 
 
@@ -80,14 +87,22 @@ def rebuild(spark: SparkSession, folder: str, out_dir: str, charts: Sequence[tup
     return done
 
 
-def refresh_charts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def refresh_charts(
+    spark: SparkSession, folder: str, out_dir: str | None = None, current: str | None = None
+) -> DataFrame:
     """Rebuild the eight chart tables from the landed tables in ``folder``.
 
     Returns ``analysis, output_rows``, one row per chart.  Outputs go to
-    ``out_dir`` (default: ``terrastat/charts`` under the shared folder).
+    ``out_dir`` (default: ``terrastat/charts`` under the shared folder).  The
+    landed pulls are reduced once for all charts, or not at all when
+    ``current`` names a persisted current table.
     """
     out_dir = out_dir or job_folder(spark, "charts")
-    return spark.createDataFrame(rebuild(spark, folder, out_dir, CHARTS), "analysis string, output_rows bigint")
+    if current is None:
+        current = new_run_folder(spark, "chart_indicators")
+        write_current_table(spark, folder, current, CHART_SERIES)
+    jobs = [(name, partial(job, current=current) if name in INDICATOR_CHARTS else job) for name, job in CHARTS]
+    return spark.createDataFrame(rebuild(spark, folder, out_dir, jobs), "analysis string, output_rows bigint")
 
 
 def publish_population_growth(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ leaves the previous version current.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ from terrastat.streaming.indicator_snapshot import upsert
 from terrastat.sources.versions import next_version, write_version
 
 
-def write_current_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Build the current indicator table from every landed pull and write it
-    as the next version of ``table``."""
-    cur = current_snapshot(Tables(spark, folder).indicator_observations)
+def write_current_table(spark: SparkSession, folder: str, table: str, series: Sequence[str] | None = None) -> DataFrame:
+    """Build the current indicator table from every landed pull, of the given
+    ``series`` only when asked, and write it as the next version of ``table``."""
+    cur = current_snapshot(Tables(spark, folder).indicator_observations, series)
     write_version(spark, cur, table, next_version(spark, table), partition_by=["indicator"])
     return read_current(spark, table)
 

@@ -114,3 +114,15 @@ def test_jobs_read_a_persisted_current_table(spark, data_root, scratch):
     with contextlib.redirect_stdout(plan):
         indicators.latest_indicator_values(spark, folder, current=table).explain()
     assert "indicator_observations" not in plan.getvalue()
+
+
+def test_refreshed_charts_equal_their_jobs(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.1")
+    charts.refresh_charts(spark, folder, scratch)
+    jobs = dict(charts.CHARTS)
+    for name in charts.INDICATOR_CHARTS:
+        want = jobs[name](spark, folder)
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in want.schema)
+        got = charts.current_chart(spark, scratch, name, schema)
+        rows, expected = (sorted(map(repr, df.collect())) for df in (got, want))
+        assert rows and rows == expected, name
