@@ -130,7 +130,8 @@ def fingerprint_changes(docs: DataFrame) -> DataFrame:
     order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     store = new_run_folder(docs.sparkSession, "fingerprints")
-    ordered = rows.repartitionByRange(order[0]).sortWithinPartitions(*order)
+    # The start of the text deals rows without an id to many tasks, in the same order.
+    ordered = rows.repartitionByRange(order[0], F.substring("text", 1, 64)).sortWithinPartitions(*order)
     ordered.mapInArrow(inside, f"{COLUMNS}, part long, end string, text string").write.parquet(store)
     found = docs.sparkSession.read.parquet(store)
     # One row per partition and end.
