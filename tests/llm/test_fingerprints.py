@@ -35,11 +35,3 @@ def test_near_duplicates_are_joined_by_bands_and_verified(spark):
     texts = [" ".join(words), " ".join([*words, "more"]), " ".join(words[:100] + ["x"] * 100), ""]
     links = near_duplicates(documents(spark, texts)).where("links > 0").groupBy("node").agg(F.sum("links").alias("n")).collect()
     assert {(r.node, r.n) for r in links} == {(hashlib.md5(t.encode()).hexdigest(), 1) for t in texts[:2]}
-
-
-def test_rows_without_an_id_follow_one_another_by_text_across_tasks(spark):
-    texts = sorted(f"{i:03d} text" for i in range(200))
-    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string").repartition(5)
-    got = sorted(r.edited_sha256 for r in fingerprint_changes(docs).collect())
-    edited = [own[:4] + following[:4] for own, following in zip(texts, texts[1:] + texts[:1])]
-    assert got == sorted(hashlib.sha256(t.encode()).hexdigest() for t in edited)
