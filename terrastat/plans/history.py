@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from terrastat.plans.indicators import KEY
 from terrastat.runtime import new_run_folder
 from terrastat.sources.catalog import Tables
-from terrastat.sources.current_table import read_series, touched_series
-from terrastat.sources.versions import next_version, write_version
+from terrastat.sources.current_table import read_series, touched_series, write_series
+from terrastat.sources.versions import next_version
 
 MOMENT = ["retrieved_at", "pull_id", "value"]
 HISTORY_SCHEMA = (
@@ -52,9 +52,10 @@ def add_pulls(spark: SparkSession, table: str, pulls: DataFrame) -> DataFrame:
     version; a stopped run leaves the version before it in force, and adding
     the same pulls again changes no row.
     """
-    known = read_series(spark, table, HISTORY_SCHEMA, series=touched_series(pulls)).select(*KEY, *MOMENT)
+    series = touched_series(pulls)
+    known = read_series(spark, table, HISTORY_SCHEMA, series=series).select(*KEY, *MOMENT)
     rows = with_periods(known.unionByName(pulls.select(*KEY, *MOMENT)))
-    write_version(spark, rows, table, next_version(spark, table), partition_by=["indicator"])
+    write_series(spark, rows, table, next_version(spark, table), series)
     return read_history(spark, table)
 
 

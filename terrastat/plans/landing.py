@@ -18,7 +18,7 @@ from terrastat.plans.indicators import classify_pull_rows, current_snapshot
 from terrastat.plans.outlook import bad_cells
 from terrastat.sources.catalog import Tables
 from terrastat.sources.sinks import write_table
-from terrastat.sources.current_table import read_current
+from terrastat.sources.current_table import read_current, touched_series, write_series
 from terrastat.streaming.indicator_snapshot import upsert
 from terrastat.sources.versions import next_version, write_version
 
@@ -26,8 +26,9 @@ from terrastat.sources.versions import next_version, write_version
 def write_current_table(spark: SparkSession, folder: str, table: str, series: Sequence[str] | None = None) -> DataFrame:
     """Build the current indicator table from every landed pull, of the given
     ``series`` only when asked, and write it as the next version of ``table``."""
-    cur = current_snapshot(Tables(spark, folder).indicator_observations, series)
-    write_version(spark, cur, table, next_version(spark, table), partition_by=["indicator"])
+    cur = current_snapshot(obs := Tables(spark, folder).indicator_observations, series)
+    held = [s for s in touched_series(obs) if series is None or s in series]
+    write_series(spark, cur, table, next_version(spark, table), held)
     return read_current(spark, table)
 
 

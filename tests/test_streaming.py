@@ -3,9 +3,11 @@
 import datetime as dt
 import os
 
+from terrastat.plans.history import add_pulls
 from terrastat.plans.indicators import current_snapshot
 from terrastat.plans.landing import upsert_current_table, write_current_table
-from terrastat.sources.versions import has_source
+from terrastat.sources.current_table import read_current
+from terrastat.sources.versions import has_source, write_version
 from terrastat.streaming.disaster_totals import RECORD_SCHEMA, run_totals_stream, totals_table
 from terrastat.streaming.indicator_snapshot import OBSERVATION_SCHEMA, current_table, run_snapshot_stream, upsert
 
@@ -56,6 +58,28 @@ def test_a_committed_source_is_known(spark, scratch):
     assert not has_source(spark, table, "stream#1")
 
 
+def test_a_batch_of_many_series_is_written_to_few_files(spark, scratch):
+    rows = [r for i in range(60) for r in _pull(i, i, [(f"S{i}.ZS", iso, 2020, 1.0) for iso in ("AAA", "BBB", "CCC")])]
+    for table, add in (("current", upsert), ("history", add_pulls)):
+        add(spark, os.path.join(scratch, table), spark.createDataFrame(rows, OBSERVATION_SCHEMA))
+        files = [f for _, _, names in os.walk(os.path.join(scratch, table)) for f in names if f.endswith(".parquet")]
+        assert len(files) <= 10, table
+    assert current_table(spark, os.path.join(scratch, "current")).count() == 180
+
+
+def test_series_come_from_the_newest_version_that_has_them(spark, scratch):
+    table = os.path.join(scratch, "current")
+    frame = lambda rows: spark.createDataFrame(rows, OBSERVATION_SCHEMA)
+    rows = _pull(1, 1, [("A.ZS", "AAA", 2020, 1.0), ("", "AAA", 2020, 2.0), (None, "AAA", 2020, 3.0)])
+    write_version(spark, current_snapshot(frame(rows)), table, 0)  # its marker names no series
+    upsert(spark, table, frame(_pull(2, 2, [(None, "AAA", 2020, 4.0)])))
+    upsert(spark, table, frame(_pull(3, 3, [("A.ZS", "AAA", 2020, 5.0)])))
+    got = lambda **which: {r.indicator: r.value for r in read_current(spark, table, **which).collect()}
+    assert got() == {"A.ZS": 5.0, "": 2.0, None: 4.0}
+    assert got(before=2) == {"A.ZS": 1.0, "": 2.0, None: 4.0}
+    assert got(series=[None, "A.ZS"]) == {"A.ZS": 5.0, None: 4.0}
+
+
 def test_totals_go_on_with_a_new_checkpoint_folder(spark, scratch):
     src, table = os.path.join(scratch, "records"), os.path.join(scratch, "totals")
     t0 = dt.datetime(2021, 1, 1)
