@@ -30,18 +30,20 @@ def with_periods(pulls: DataFrame) -> DataFrame:
     ``begins`` where the value differs from the one before (null is a value)
     and ``valid_to``, the next moment at which it changes.
 
-    Rows are shuffled once, by key; the aggregate and both windows keep that
-    partitioning, and a key has one row per pull of its series at most.
+    Rows are shuffled once, by key, and all windows keep that partitioning; a
+    key has one row per pull of its series at most.  The key's hash goes first,
+    as sorting by a number takes a fraction of the time that text takes.
     """
-    moments = pulls.select(*KEY, *MOMENT).repartition(*KEY).groupBy(*KEY, "retrieved_at").agg(
-        F.max("pull_id").alias("pull_id"), F.max_by("value", "pull_id").alias("value")
-    )
-    key = Window.partitionBy(*KEY)
+    rows = pulls.select(*KEY, *MOMENT).repartition(*KEY).withColumn("_hash", F.xxhash64(*KEY))
+    key = Window.partitionBy("_hash", *KEY)
+    by_pull = key.orderBy("retrieved_at", "pull_id", "value")
+    moment = F.struct("retrieved_at")
+    moments = rows.withColumn("_last", ~F.lead(moment).over(by_pull).eqNullSafe(moment)).where("_last")
     forward = key.orderBy("retrieved_at")
     same = (F.row_number().over(forward) > 1) & F.lag("value").over(forward).eqNullSafe(F.col("value"))
     after = key.orderBy(F.desc("retrieved_at")).rowsBetween(Window.unboundedPreceding, -1)
     change = F.when(F.col("begins"), F.col("retrieved_at"))
-    return moments.withColumn("begins", ~same).withColumn("valid_to", F.min(change).over(after))
+    return moments.withColumn("begins", ~same).withColumn("valid_to", F.min(change).over(after)).drop("_hash", "_last")
 
 
 def add_pulls(spark: SparkSession, table: str, pulls: DataFrame) -> DataFrame:
