@@ -30,7 +30,9 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
 
 def portions(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = 12 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that column ``text`` holds about ``size`` bytes in
-    each, which bounds the arrays built from it; a longer text stays whole."""
+    each, which bounds the arrays built from it; a longer text stays whole.
+    Memory that Arrow has freed goes back to the system after each portion:
+    workers live on between tasks and would keep it from other processes."""
     for batch in batches:
         column = batch.column(text)
         # Words that are already apart take about 8 bytes each.
@@ -41,6 +43,7 @@ def portions(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = 12 <<
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
             start = stop
 
 

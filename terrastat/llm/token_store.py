@@ -131,8 +131,9 @@ def write_token_files(
             kept.append((ids, np.diff(bounds), np.asarray(doc_ids.fill_null(0)), known))
             size += len(ids)
             if size >= file_tokens:
-                yield file()
+                full = file()
                 number, size, kept = number + 1, 0, []
+                yield full
         if kept:
             yield file()
 

@@ -3,10 +3,12 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from terrastat.llm import arrays
 from terrastat.llm.packing import best_fit, pack_documents
 from terrastat.llm.token_store import TokenFile, pack_tokens, read_token_index, write_token_files
 from terrastat.llm.word_tokens import default_tokenizer
@@ -96,3 +98,15 @@ def test_packed_sequences_hold_every_piece_once(spark, encode):
 
 def test_packing_an_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], DOCUMENTS), default_tokenizer()).count() == 0
+
+
+def test_freed_memory_is_returned_after_each_portion(monkeypatch):
+    released = []
+
+    class Pool:
+        def release_unused(self):
+            released.append(True)
+
+    monkeypatch.setattr(arrays.pa, "default_memory_pool", Pool)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": ["one", "two", None]})
+    assert len([*arrays.portions(iter([batch]), size=3)]) == len(released) == 2
